@@ -54,3 +54,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this run and purpose."""
     return os.path.join(shared_dir(spark), "marketframe", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package.
+
+    Functions shipped to ``mapInArrow`` refer to this package by name. When the
+    package is installed on the executors this changes nothing; otherwise the
+    folder holding it is added to the workers' ``PYTHONPATH``.
+    """
+    sc = spark.sparkContext
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join([p for p in (root, current) if p])

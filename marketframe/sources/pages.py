@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from marketframe.session import ensure_importable
 from marketframe.sources.markup import Node, cells_of_row, parse_html, rows_of_table
 
 # Charsets tried in order when decoding a body.
@@ -43,6 +44,7 @@ def select_step(df: DataFrame, layout: Callable[[str], dict], fields: T.StructTy
     not be decoded), ``parsed`` (false when decoding or the layout failed) and
     the fields of ``fields``, which are null when ``parsed`` is false.
     """
+    ensure_importable(df.sparkSession)
     out_schema = T.StructType(
         [df.schema[c] for c in keep]
         + [T.StructField("charset", T.StringType()), T.StructField("parsed", T.BooleanType())]
