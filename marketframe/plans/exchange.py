@@ -58,6 +58,64 @@ def latest_quotes(lines: DataFrame) -> DataFrame:
                         columns=[c for c in QUOTE_COLUMNS if c not in QUOTE_KEYS])
 
 
+# DuckDB SQL stating the cleaned quotes: Unicode white space, number forms and
+# the latest-landing winner, written independently of the Spark expressions.
+_WS = r"[\s\p{Z}]"
+
+
+def _num_sql(col: str) -> str:
+    return "regexp_replace(replace(" + col + ", ',', ''), '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+
+def _dec_sql(col: str, dtype: str = "DECIMAL(18,4)") -> str:
+    s = _num_sql(col)
+    return ("CASE WHEN regexp_full_match(" + s + r", '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST("
+            + s + " AS " + dtype + ") END")
+
+
+def _int_sql(col: str) -> str:
+    s = _num_sql(col)
+    return "CASE WHEN regexp_full_match(" + s + ", '[+-]?[0-9]+') THEN TRY_CAST(" + s + " AS BIGINT) END"
+
+
+def _date_sql(col: str) -> str:
+    return ("CASE WHEN regexp_full_match(" + col + ", '[0-9]{8}') THEN CAST(try_strptime(" + col
+            + ", '%Y%m%d') AS DATE) END")
+
+
+def _trim_sql(col: str) -> str:
+    return "regexp_replace(" + col + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+
+def _quotes_sql(feeds: str) -> str:
+    return f"""
+WITH lines AS (
+  SELECT *, regexp_replace(stock_code, '{_WS}+', '', 'g') AS sid FROM quote_feed WHERE feed IN ({feeds})
+), typed AS (
+  SELECT sid AS stock_id, {_trim_sql('stock_name')} AS name, {_date_sql('feed_date')} AS date,
+         {_dec_sql('open')} AS open, coalesce({_dec_sql('high')}, 0) AS high, {_dec_sql('low')} AS low,
+         {_dec_sql('close')} AS close, coalesce({_dec_sql('change')}, 0) AS change,
+         {_int_sql('trade_volume')} AS trade_volume, {_int_sql('transactions')} AS transactions,
+         {_int_sql('trade_value')} AS trade_value, landed_at, line_no, file_name
+  FROM lines WHERE regexp_full_match(sid, '[A-Za-z0-9]{{4,6}}')
+)
+SELECT stock_id, name, date, open, high, low, close, change, trade_volume, transactions, trade_value
+FROM typed
+QUALIFY row_number() OVER (PARTITION BY stock_id, date
+                           ORDER BY landed_at DESC NULLS LAST, line_no DESC NULLS LAST, file_name DESC NULLS LAST) = 1
+"""
+
+
+LISTED_QUOTES_SQL = _quotes_sql("'listed'")
+OTC_QUOTES_SQL = _quotes_sql("'otc'")
+DAILY_QUOTES_SQL = _quotes_sql("'listed', 'otc'")
+# The stored quotes of stock 0050 from 2023-01-01 to 2023-06-30, and all quotes but those of 2023-01-03.
+SYMBOL_DATE_LOOKUP_SQL = (f"SELECT stock_id, date, open, high, low, close, trade_volume FROM ({DAILY_QUOTES_SQL}) q "
+                          "WHERE stock_id = '0050' AND date BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'")
+DELETE_BY_DATE_SQL = (f"SELECT stock_id, date, close, trade_volume FROM ({DAILY_QUOTES_SQL}) q "
+                      "WHERE date IS DISTINCT FROM DATE '2023-01-03'")
+
+
 def quote_feed(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
     df = read_table(spark, folder, "quote_feed", FEED_COLUMNS)
     return df if feed is None else df.filter(F.col("feed") == feed)
@@ -120,6 +178,22 @@ def band_of(level):
     return F.try_element_at(F.create_map(*pairs), level)
 
 
+# DuckDB SQL over the landed holding_bands table stating the share-band rows.
+_BAND_CASE = " ".join(f"WHEN '{i}' THEN '{b}'" for i, b in enumerate(SHARE_BANDS, 1))
+SHAREHOLDING_SQL = f"""
+WITH rows AS (
+  SELECT {_trim_sql('stock_code')} AS stock_id, {_date_sql('data_date')} AS date, {_trim_sql('level')} AS level,
+         {_int_sql('people')} AS people, {_int_sql('shares')} AS shares,
+         {_dec_sql('percent', 'DECIMAL(9,4)')} AS percent, landed_at
+  FROM holding_bands
+)
+SELECT stock_id, date, level, CASE level {_BAND_CASE} WHEN '17' THEN 'Sum' END AS band, people, shares, percent
+FROM rows WHERE level IS DISTINCT FROM '16'
+QUALIFY row_number() OVER (PARTITION BY stock_id, date, level
+    ORDER BY landed_at DESC NULLS LAST, people DESC NULLS LAST, shares DESC NULLS LAST, percent DESC NULLS LAST) = 1
+"""
+
+
 def shareholding_load(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Share-band rows per stock, date and level; the adjustment level is dropped
     and the latest landing wins per key."""

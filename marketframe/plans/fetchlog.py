@@ -14,6 +14,16 @@ GATEWAY_TIMEOUT = 504
 ERROR_LIMIT = 5
 
 
+# DuckDB SQL over landed_pages stating the verdict per fetch.
+FETCH_LOG_VALIDATE_SQL = """
+SELECT page_id, reason IS NULL AS ok, reason FROM (
+  SELECT page_id,
+         CASE WHEN url IS NULL OR NOT starts_with(url, 'http') THEN 'bad_url'
+              WHEN status IS NULL OR status <> 200 THEN 'bad_status' END AS reason
+  FROM landed_pages)
+"""
+
+
 def validate_fetches(pages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("url").isNull() | ~F.col("url").startswith("http"), F.lit("bad_url"))
               .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status")))

@@ -164,6 +164,13 @@ def company_profiles_build(spark: SparkSession, folder: str) -> DataFrame:
     return profile_updates(mentions, stored)
 
 
+# DuckDB SQL over profile_store stating the reset profiles.
+PROFILE_BULK_RESET_SQL = """
+SELECT name, CAST([] AS VARCHAR[]) AS tags, CAST([] AS VARCHAR[]) AS advisors, CAST([] AS DATE[]) AS advised_times
+FROM profile_store
+"""
+
+
 def profile_bulk_reset(spark: SparkSession, folder: str) -> DataFrame:
     """Every profile with its three lists reset to empty arrays."""
     return profiles(spark, folder).select(
