@@ -43,16 +43,22 @@ def keyed_upsert(target: DataFrame, changes: DataFrame, keys: list[str],
     if order is not None:
         changes = pick_per_key(changes, keys, order)
     supplied = [c for c in target.columns if c in changes.columns and c not in keys]
-    ch = changes.select(*keys, *[F.col(c).alias(f"__c_{c}") for c in supplied]).withColumn(_FROM_CHANGE, F.lit(True))
-    joined = target.join(ch, on=[target[k].eqNullSafe(ch[k]) for k in keys], how="full_outer")
+    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in target.columns])
+    ch = changes.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
+                        *[F.col(c).alias(f"__c_{c}") for c in supplied]).withColumn(_FROM_CHANGE, F.lit(True))
+    cond = None
+    for k in keys:
+        eq = F.col(f"__t_{k}").eqNullSafe(F.col(f"__k_{k}"))
+        cond = eq if cond is None else cond & eq
+    joined = t.join(ch, on=cond, how="full_outer")
     out = []
     for c in target.columns:
         if c in keys:
-            out.append(F.coalesce(target[c], ch[c]).alias(c))
+            out.append(F.when(F.col(_FROM_CHANGE), F.col(f"__k_{c}")).otherwise(F.col(f"__t_{c}")).alias(c))
         elif c in supplied:
-            out.append(F.when(F.col(_FROM_CHANGE), F.col(f"__c_{c}")).otherwise(target[c]).alias(c))
+            out.append(F.when(F.col(_FROM_CHANGE), F.col(f"__c_{c}")).otherwise(F.col(f"__t_{c}")).alias(c))
         else:
-            out.append(target[c])
+            out.append(F.col(f"__t_{c}").alias(c))
     return joined.select(*out)
 
 
