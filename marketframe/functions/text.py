@@ -59,8 +59,14 @@ BROKER_NAME_ALIASES = (
 
 def canonical_broker_name(c: Column) -> Column:
     """Remove ASCII spaces, then apply the aliases in order. An alias is skipped
-    when the name already holds its result, so canonical names stay as they are."""
-    out = F.replace(c, F.lit(" "), F.lit(""))
-    for old, new in BROKER_NAME_ALIASES:
-        out = F.when(out.contains(new), out).otherwise(F.replace(out, F.lit(old), F.lit(new)))
-    return out
+    when the name already holds its result, so canonical names stay as they are.
+
+    The aliases are folded with ``aggregate`` so each step refers to the name
+    once; chaining ``when(...).otherwise(...)`` would copy the whole earlier
+    expression into both branches and double the generated code per alias.
+    """
+    aliases = F.array(*[F.struct(F.lit(old).alias("old"), F.lit(new).alias("new"))
+                        for old, new in BROKER_NAME_ALIASES])
+    return F.aggregate(
+        aliases, F.replace(c, F.lit(" "), F.lit("")),
+        lambda acc, a: F.when(acc.contains(a["new"]), acc).otherwise(F.replace(acc, a["old"], a["new"])))
