@@ -78,7 +78,8 @@ def filing_keys(spark: SparkSession, folder: str) -> DataFrame:
 def parse_members(members: DataFrame) -> DataFrame:
     """Select step over ``.html`` members: their tables as raw cells."""
     html = members.filter(F.col("member_name").endswith(".html"))
-    return select_step(html, statement_layout, STATEMENT_FIELDS, keep=["member_name"], body_col="content")
+    return select_step(html, statement_layout, STATEMENT_FIELDS, keep=["member_name"], body_col="content",
+                       spread=False)
 
 
 def _title_of(table: Column) -> Column:
@@ -209,8 +210,9 @@ def _file_group(stack: Column, pending: Column, out: Column) -> tuple[Column, Co
     return F.concat(out, filed), popped
 
 
-def hierarchy_of(stmts: DataFrame) -> DataFrame:
-    """Heading path of every item, by the stack rules of the statement tables.
+def _filed_paths() -> Column:
+    """Heading path of every item of the ``body`` column, by the stack rules of
+    the statement tables, as an array of (row_no, path).
 
     A heading row is pushed. An item waits in the pending group. When the next
     row's code cell is empty the group is filed under the stack and one level
@@ -242,25 +244,46 @@ def hierarchy_of(stmts: DataFrame) -> DataFrame:
         filed_out, _ = _file_group(acc["stack"], acc["pending"], acc["out"])
         return F.when(F.size(acc["pending"]) > 0, filed_out).otherwise(acc["out"])
 
-    paths = stmts.select("member_name", "statement", F.aggregate("body", init, step, finish).alias("filed"))
+    return F.aggregate("body", init, step, finish)
+
+
+def hierarchy_of(stmts: DataFrame) -> DataFrame:
+    """(member_name, statement, row_no, path) of every item."""
+    paths = stmts.select("member_name", "statement", _filed_paths().alias("filed"))
     return paths.select("member_name", "statement", F.inline("filed"))
 
 
+def items_with_paths(stmts: DataFrame) -> DataFrame:
+    """The rows of :func:`items_of` with their heading ``path``.
+
+    The fold runs once per statement table and each item looks its path up by
+    row number in the same row, so the statements are read once and no join
+    is needed."""
+    with_paths = stmts.select("member_name", "statement", "period", "body",
+                              F.map_from_entries(F.transform(_filed_paths(), lambda f: F.struct(
+                                  f["row_no"], f["path"]))).alias("__paths"))
+    items = with_paths.select("member_name", "statement", "period", "__paths",
+                              F.explode("body").alias("r")).filter(~F.col("r.heading"))
+    return items.select(
+        "member_name", "statement", "period", F.col("r.row_no").alias("row_no"), F.col("r.code").alias("code"),
+        F.col("r.subject_en").alias("subject_en"), F.col("r.subject_zh").alias("subject_zh"),
+        F.col("r.amount_raw").alias("amount_raw"), accounting_amount(F.col("r.amount_raw")).alias("amount"),
+        F.element_at("__paths", F.col("r.row_no")).alias("path"))
+
+
 def statement_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Every statement item with its heading path (outermost heading first)."""
     members = zip_expand_members(archives(spark, folder))
     stmts = statement_rows(classify_tables(parse_members(members)))
-    items = items_of(stmts)
-    paths = hierarchy_of(stmts)
-    out = _with_keys(items.join(paths, ["member_name", "statement", "row_no"]), filing_keys_of(members))
+    out = _with_keys(items_with_paths(stmts), filing_keys_of(members))
     return out.select("stock_id", "year", "quarter", "statement", "row_no", "code", "subject_en", "subject_zh",
                       "path", "amount")
 
 
-def assemble(items_with_paths: DataFrame, keys: DataFrame) -> DataFrame:
+def assemble(items: DataFrame, keys: DataFrame) -> DataFrame:
     """One record per filing: its keys and its statements, each with its period
     and items (with their heading paths) in row order."""
-    per_stmt = items_with_paths.groupBy("member_name", "statement").agg(
+    per_stmt = items.groupBy("member_name", "statement").agg(
         F.first("period").alias("period"),
         F.array_sort(F.collect_list(F.struct("row_no", "code", "path", "subject_en", "subject_zh",
                                              "amount_raw", "amount"))).alias("items"))
@@ -275,8 +298,7 @@ def filing_assemble(spark: SparkSession, folder: str) -> DataFrame:
     """One nested record per filing with its three statements."""
     members = zip_expand_members(archives(spark, folder))
     stmts = statement_rows(classify_tables(parse_members(members)))
-    items = items_of(stmts).join(hierarchy_of(stmts), ["member_name", "statement", "row_no"])
-    return assemble(items, filing_keys_of(members))
+    return assemble(items_with_paths(stmts), filing_keys_of(members))
 
 
 def ledger_of(keys: DataFrame, parsed: DataFrame, classified: DataFrame, items: DataFrame) -> DataFrame:
@@ -314,8 +336,8 @@ def filing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parse_members(members)
     classified = classify_tables(parsed)
     stmts = statement_rows(classified)
-    items = items_of(stmts)
-    filings = assemble(items.join(hierarchy_of(stmts), ["member_name", "statement", "row_no"]), keys)
+    items = items_with_paths(stmts)
+    filings = assemble(items, keys)
     ledger = ledger_of(keys, parsed, classified, items)
     return ledger.join(filings.drop("stock_id", "year", "quarter"), "member_name", "left").join(
         keys.select("member_name", "stock_id", "year", "quarter"), "member_name").select(

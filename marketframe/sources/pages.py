@@ -2,7 +2,8 @@
 
 The select step is the only Python that touches page bodies. It runs inside
 ``mapInArrow`` over Arrow batches, so it is partitioned with the scan and needs
-no shuffle. For each page it decodes the bytes (UTF-8, then the traditional
+no shuffle unless the scan gives fewer tasks than cores (see
+:func:`spread_for_parsing`). For each page it decodes the bytes (UTF-8, then the traditional
 Chinese code page CP950) and returns the raw strings of the few elements a job
 reads, in document order. Everything after that (header matching, number and
 date parsing, winners per key, joins) is done with Spark expressions.
@@ -36,15 +37,39 @@ def decode_body(body: bytes | None) -> tuple[str | None, str | None]:
     return None, None
 
 
+def spread_for_parsing(df: DataFrame, key: str) -> DataFrame:
+    """Give the parse at least one task per core.
+
+    Parsing a page costs milliseconds of CPU per few kilobytes, far more than
+    moving those bytes through a shuffle. A large scan already yields many
+    partitions and is parsed where it is read; a scan with fewer partitions than
+    the cluster has cores (one big row group, say) is hash-partitioned on
+    ``key`` first so that no single task parses it all. The partition count is
+    explicit, so adaptive execution does not coalesce it back into one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def select_step(df: DataFrame, layout: Callable[[str], dict], fields: T.StructType,
-                keep: list[str], body_col: str = "body", decode: bool = True) -> DataFrame:
+                keep: list[str], body_col: str = "body", decode: bool = True, spread: bool = True) -> DataFrame:
     """Apply ``layout`` to each body of ``df``.
 
     The result has the ``keep`` columns, ``charset`` (null when the body could
     not be decoded), ``parsed`` (false when decoding or the layout failed) and
     the fields of ``fields``, which are null when ``parsed`` is false.
+
+    With ``spread`` (for inputs read straight from a table) the first ``keep``
+    column, a page or archive id, spreads the work over tasks when the scan
+    has fewer partitions than cores. Inputs that come out of a shuffle are
+    already split by adaptive execution and pass ``spread=False``.
     """
     ensure_importable(df.sparkSession)
+    df = df.select(*keep, body_col)
+    if spread:
+        df = spread_for_parsing(df, keep[0])
     out_schema = T.StructType(
         [df.schema[c] for c in keep]
         + [T.StructField("charset", T.StringType()), T.StructField("parsed", T.BooleanType())]
@@ -75,7 +100,7 @@ def select_step(df: DataFrame, layout: Callable[[str], dict], fields: T.StructTy
                 rows.append(rec)
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return df.select(*keep, body_col).mapInArrow(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def decoded_pages(df: DataFrame, keep: list[str]) -> DataFrame:
