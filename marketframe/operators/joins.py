@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, the jobs broadcast. The sides they offer are narrow
+# (a few short columns), so this many rows stay well under a few tens of MB.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows.
+
+    The rows are counted first, reading at most ``max_rows + 1`` of them, so
+    the check stays cheap whatever the size. A larger side is returned as it
+    is: the join is then planned as a shuffle join, and adaptive execution can
+    still broadcast it if the size it measures at run time is small.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from marketframe.functions.dates import SLASHED, parse_date
 from marketframe.functions.text import trim_ws
+from marketframe.operators.joins import broadcast_if_small
 from marketframe.operators.upsert import keyed_upsert, pick_per_key
 from marketframe.sources.pages import ARTICLE_FIELDS, article_layout, select_step
 from marketframe.sources.tables import landed_pages, read_table
@@ -42,6 +43,63 @@ def news_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", F.col("n").cast("int").alias("n"), page_url.alias("page_url"))
 
 
+# Listing API of the news site and the width of one listing window (30 days).
+LISTING_API = "https://api.finmedia.example/api/v2/content/news_list"
+WINDOW_SECONDS = 30 * 86400
+LISTING_PAGE_SIZE = 30
+
+
+def backfill_windows(ranges: DataFrame, clip: bool = False) -> DataFrame:
+    """Listing windows that cover each range, going backwards from its newer end.
+
+    ``ranges`` has ``newer`` and ``older`` bounds in epoch seconds. Windows are
+    ``WINDOW_SECONDS`` wide and end at ``newer``, ``newer - WINDOW_SECONDS``, ...
+    for as long as that end is after ``older``; a range whose newer bound is
+    not after its older one gives none. The last window reaches past ``older``
+    unless ``clip`` cuts it there.
+    """
+    newer, older = F.col("newer").cast("long"), F.col("older").cast("long")
+    ends = F.when(newer > older, F.sequence(newer, older + 1, F.lit(-WINDOW_SECONDS).cast("long"))) \
+        .otherwise(F.array().cast("array<bigint>"))
+    windows = ranges.select("*", F.posexplode(ends).alias("window_no", "end_at"))
+    start = F.col("end_at") - F.lit(WINDOW_SECONDS)
+    if clip:
+        start = F.greatest(start, older)
+    return windows.select("*", start.alias("start_at")).drop("newer", "older")
+
+
+def news_backfill_plan(spark: SparkSession, folder: str, newer: str | None = None, older: str | None = None,
+                       clip: bool = False) -> DataFrame:
+    """The listing windows needed to cover a period, newest first, and whether
+    each window's listing has already landed.
+
+    ``newer`` and ``older`` are dates (midnight in Taipei). Left out, they are
+    the newest window end and the oldest window start of the listings landed so
+    far. A window has landed when a listing of exactly those bounds was
+    fetched with status 200 and a body. ``url`` is the window's first page.
+    """
+    from marketframe.functions.dates import epoch_seconds, url_param
+
+    listings = landed_pages(spark, folder, "news_listing", good_only=False,
+                            columns=("url", "status", "body")).select(
+        url_param(F.col("url"), "startAt").try_cast("long").alias("start_at"),
+        url_param(F.col("url"), "endAt").try_cast("long").alias("end_at"),
+        ((F.col("status") == 200) & F.col("body").isNotNull()).alias("ok"))
+    bounds = listings.agg(F.max("end_at").alias("newer"), F.min("start_at").alias("older"))
+    if newer is not None:
+        bounds = bounds.withColumn("newer", epoch_seconds(F.lit(newer).cast("date")))
+    if older is not None:
+        bounds = bounds.withColumn("older", epoch_seconds(F.lit(older).cast("date")))
+    windows = backfill_windows(bounds, clip)
+    landed = (listings.filter(F.col("ok") & F.col("start_at").isNotNull() & F.col("end_at").isNotNull())
+              .select("start_at", "end_at").distinct().withColumn("landed", F.lit(True)))
+    url = F.format_string(LISTING_API + "?limit=%d&page=1&startAt=%d&endAt=%d",
+                          F.lit(LISTING_PAGE_SIZE), F.col("start_at"), F.col("end_at"))
+    return (windows.join(landed, ["start_at", "end_at"], "left")
+            .select(F.col("window_no").cast("int").alias("window_no"), "start_at", "end_at", url.alias("url"),
+                    F.coalesce(F.col("landed"), F.lit(False)).alias("landed")))
+
+
 def news_url_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct article URLs named by the listings, with the seq of the first
     listing naming each and its position there."""
@@ -94,7 +152,9 @@ def classify_tags(news: DataFrame, names: DataFrame) -> DataFrame:
                        F.coalesce(F.array_contains("tags", NOISE_TAG), F.lit(False)).alias("noise"),
                        F.posexplode("tags").alias("pos", "tag"))
     companies = names.select(F.col("name").alias("tag")).distinct().withColumn("is_company", F.lit(True))
-    joined = tags.join(companies, "tag", "left")
+    # One row per known company: broadcast when small, so a tag carried by a
+    # large share of all articles is never gathered into one shuffle partition.
+    joined = tags.join(broadcast_if_small(companies), "tag", "left")
     kind = (F.when(F.coalesce(F.col("is_company"), F.lit(False)), F.lit("company"))
             .when(F.col("tag").contains(ADVISOR_PART), F.lit("advisor"))
             .otherwise(F.lit("topic")))

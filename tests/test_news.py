@@ -76,3 +76,46 @@ def test_bulk_reset(spark, folder):
                                      "advised_times": [dt.date(2023, 1, 1)]}], PROFILE_SCHEMA)
     row = news.profile_bulk_reset(spark, folder).first()
     assert (row.name, row.tags, row.advisors, row.advised_times) == ("C", [], [], [])
+
+
+def _reference_windows(newer, older, clip=False):
+    """The backward 30-day loop over a range, written plainly as a check."""
+    out, top = [], newer
+    while top > older:
+        start = top - news.WINDOW_SECONDS
+        out.append((max(start, older) if clip else start, top))
+        top -= news.WINDOW_SECONDS
+    return out
+
+
+def test_backfill_windows_match_the_loop(spark):
+    cases = [(100 * 86400, 0), (90 * 86400, 30 * 86400), (30 * 86400, 30 * 86400), (10, 20), (31 * 86400, 0),
+             (30 * 86400 + 1, 0)]
+    ranges = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(cases)], "id INT, newer LONG, older LONG")
+    for clip in (False, True):
+        got = {}
+        for r in news.backfill_windows(ranges, clip).collect():
+            got.setdefault(r.id, []).append((r.window_no, r.start_at, r.end_at))
+        for i, (a, b) in enumerate(cases):
+            want = list(enumerate(_reference_windows(a, b, clip)))
+            assert sorted(got.get(i, [])) == [(n, s, e) for n, (s, e) in want], (i, clip)
+
+
+def test_backfill_plan_marks_landed_windows(spark, folder):
+    base = "https://api.finmedia.example/api/v2/content/news_list?limit=30&page=%d&startAt=%d&endAt=%d&part=0"
+    w = news.WINDOW_SECONDS
+    t0 = 1672502400
+    write(folder, "landed_pages", [
+        page(1, "news_listing", '{"items": {"last_page": 1, "data": []}}', url=base % (1, t0, t0 + w)),
+        page(2, "news_listing", None, url=base % (1, t0 + w, t0 + 2 * w), status=504),
+        page(3, "news_listing", '{"items": {"last_page": 1, "data": []}}', url=base % (1, t0 + 2 * w, t0 + 3 * w)),
+        page(4, "news_listing", '{"items": {"last_page": 2, "data": []}}', url=base % (2, t0 + 2 * w, t0 + 3 * w)),
+    ], PAGE_SCHEMA)
+    rows = sorted(news.news_backfill_plan(spark, folder).collect())
+    assert [(r.window_no, r.start_at, r.end_at, r.landed) for r in rows] == [
+        (0, t0 + 2 * w, t0 + 3 * w, True), (1, t0 + w, t0 + 2 * w, False), (2, t0, t0 + w, True)]
+    assert rows[1].url.endswith(f"page=1&startAt={t0 + w}&endAt={t0 + 2 * w}")
+    # An explicit period: 2023-01-31 back to 2023-01-01, both at midnight in Taipei.
+    one = news.news_backfill_plan(spark, folder, newer="2023-01-31", older="2023-01-01").collect()
+    assert [(r.start_at, r.end_at, r.landed) for r in one] == [(t0, t0 + w, True)]
+    assert news.news_backfill_plan(spark, folder, newer="2023-01-01", older="2023-01-31").count() == 0
