@@ -293,12 +293,26 @@ def day_trades_load(spark: SparkSession, folder: str, stored: DataFrame | None =
     return out if stored is None else keyed_upsert(stored, out, DAY_TRADE_KEYS)
 
 
+def day_trade_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per day-trade page fetched with a body: ``completed``, or
+    ``problem`` with the reason (``undecodable``, or ``missing_header`` when
+    table 1 or 3 is missing or has no header row), and the number of data rows
+    the page gave before the latest page wins per key."""
+    t = day_trade_tables(spark, folder)
+    data_rows = F.when(F.col("header_pos").isNotNull(), F.size("rows") - F.col("header_pos")).otherwise(F.lit(0))
+    per_page = t.groupBy("page_id").agg(
+        F.bool_and("parsed").alias("parsed"),
+        F.bool_or(F.col("header_pos").isNull()).alias("missing_header"),
+        F.sum(data_rows).cast("bigint").alias("rows"))
+    reason = (F.when(~F.col("parsed"), F.lit("undecodable"))
+              .when(F.col("missing_header"), F.lit("missing_header")))
+    return per_page.select("page_id", F.when(reason.isNull(), F.lit("completed")).otherwise(F.lit("problem"))
+                           .alias("status"), reason.alias("reason"), "rows")
+
+
 def day_trade_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Day-trade pages with a table that is missing or has no header row."""
-    t = day_trade_tables(spark, folder)
-    return (t.groupBy("page_id")
-            .agg(F.bool_or(F.col("header_pos").isNull() | ~F.col("parsed")).alias("problem"))
-            .filter("problem"))
+    return day_trade_ledger(spark, folder).filter(F.col("status") == "problem")
 
 
 def quotes_with_day_trades(spark: SparkSession, folder: str) -> DataFrame:

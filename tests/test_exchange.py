@@ -34,6 +34,18 @@ def test_day_trade_golden_rows(spark, folder):
     assert [r.page_id for r in exchange.day_trade_problems(spark, folder).collect()] == [2]
 
 
+def test_day_trade_ledger(spark, folder):
+    url = "https://www.exchange.example/exchangeReport/TWTB4U?response=html&date=20230103"
+    broken = "<html><body><table></table><table><tr><td>no header</td></tr></table></body></html>"
+    # Bytes that are neither UTF-8 nor CP950, made up for the test.
+    write(folder, "landed_pages", [page(1, "day_trade", day_trade_page(), url=url),
+                                   page(2, "day_trade", broken, url=url.replace("0103", "0104")),
+                                   page(3, "day_trade", b"\xff\xff<html>", url=url.replace("0103", "0105"))],
+          PAGE_SCHEMA)
+    got = sorted(tuple(r) for r in exchange.day_trade_ledger(spark, folder).collect())
+    assert got == [(1, "completed", None, 2), (2, "problem", "missing_header", 0), (3, "problem", "undecodable", 0)]
+
+
 def feed_row(feed, code, close, landed, line_no, change="+0.50", high="10.5", volume="1,000", file="f"):
     return {"feed": feed, "file_name": file, "feed_date": "20230105", "landed_at": landed, "line_no": line_no,
             "stock_code": code, "stock_name": "名稱　", "trade_volume": volume, "transactions": None,
