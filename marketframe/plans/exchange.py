@@ -137,21 +137,31 @@ def otc_quotes_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_quotes(spark, folder, "otc")
 
 
-def daily_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def daily_quotes(spark: SparkSession, folder: str, from_date: str | None = None,
+                 to_date: str | None = None) -> DataFrame:
     """The stored quotes table: listed and over-the-counter quotes together.
 
     Both feeds are cleaned in one pass over the feed table; the two markets
-    never share a key, so one winner per key is the same as winners per feed."""
-    return latest_quotes(clean_quote_lines(quote_feed(spark, folder).filter(
-        F.col("feed").isin("listed", "otc")))).select(*QUOTE_COLUMNS)
+    never share a key, so one winner per key is the same as winners per feed.
+    With ``from_date``/``to_date`` (inclusive, ``yyyy-MM-dd``) only those dates
+    are built: a quote's date is parsed from eight-digit ``yyyyMMdd`` text, which
+    sorts as the dates do, so the same range on the raw ``feed_date`` keeps
+    every line that can match and reaches the Parquet scan as a pushed filter.
+    The date is part of the key, so no winner changes."""
+    feed = quote_feed(spark, folder).filter(F.col("feed").isin("listed", "otc"))
+    if from_date is not None:
+        feed = feed.filter(F.col("feed_date") >= from_date.replace("-", ""))
+    if to_date is not None:
+        feed = feed.filter(F.col("feed_date") <= to_date.replace("-", ""))
+    return latest_quotes(clean_quote_lines(feed)).select(*QUOTE_COLUMNS)
 
 
 def symbol_date_lookup(spark: SparkSession, folder: str, stock_id: str = "0050",
                        from_date: str = "2023-01-01", to_date: str = "2023-06-30") -> DataFrame:
     """Stored quotes of one stock over an inclusive date range."""
-    q = daily_quotes(spark, folder)
-    return (q.filter((F.col("stock_id") == stock_id)
-                     & F.col("date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
+    lo, hi = dt.date.fromisoformat(from_date), dt.date.fromisoformat(to_date)
+    q = daily_quotes(spark, folder, lo.isoformat(), hi.isoformat())
+    return (q.filter((F.col("stock_id") == stock_id) & F.col("date").between(F.lit(lo), F.lit(hi)))
             .select("stock_id", "date", "open", "high", "low", "close", "trade_volume"))
 
 
