@@ -24,6 +24,22 @@ SELECT page_id, reason IS NULL AS ok, reason FROM (
 """
 
 
+# DuckDB SQL over landed_pages stating the running gateway-timeout count per host.
+HOST_ERROR_COUNT_SQL = """
+WITH hosts AS (
+  SELECT page_id, seq, status,
+         lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 1)) AS host
+  FROM landed_pages
+), counted AS (
+  SELECT page_id, host, status,
+         count(*) FILTER (WHERE status = 504) OVER (PARTITION BY host ORDER BY seq
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+  FROM hosts WHERE host <> ''
+)
+SELECT page_id, host, n AS errors_so_far, coalesce(status = 504, false) AND n >= 5 AS over_limit FROM counted
+"""
+
+
 def validate_fetches(pages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("url").isNull() | ~F.col("url").startswith("http"), F.lit("bad_url"))
               .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status")))

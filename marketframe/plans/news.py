@@ -30,6 +30,39 @@ def _listings(spark: SparkSession, folder: str) -> DataFrame:
                         F.from_json(F.col("body").cast("string"), LISTING_SCHEMA).alias("j"))
 
 
+# DuckDB SQL over landed_pages: the listing JSON of each good listing fetch.
+_LISTINGS_SQL = """
+SELECT page_id, url, seq,
+       json_transform(text, '{"items": {"last_page": "BIGINT", "data": [{"newsId": "VARCHAR"}]}}') AS j
+FROM (SELECT page_id, url, seq, decode(body) AS text FROM landed_pages
+      WHERE source = 'news_listing' AND status = 200 AND body IS NOT NULL)
+WHERE json_valid(text)
+"""
+# The page URLs 1..last_page of every listing response.
+NEWS_LISTING_PAGES_SQL = f"""
+WITH l AS ({_LISTINGS_SQL}), n AS (
+  SELECT page_id, url, CAST(unnest(generate_series(1, j.items.last_page)) AS INTEGER) AS n
+  FROM l WHERE j.items.last_page >= 1
+)
+SELECT page_id, n,
+       CASE WHEN regexp_matches(url, '[?&]page=')
+            THEN regexp_replace(url, '([?&])page=[^&]*', '\\1page=' || n)
+            ELSE url || CASE WHEN contains(url, '?') THEN '&' ELSE '?' END || 'page=' || n END AS page_url
+FROM n
+"""
+# The distinct article URLs with the listing and position that first named each.
+NEWS_URL_PLAN_SQL = f"""
+WITH l AS ({_LISTINGS_SQL}), items AS (
+  SELECT seq, unnest(generate_series(0, len(j.items.data) - 1)) AS pos, j.items.data AS data FROM l
+), named AS (
+  SELECT 'https://news.finmedia.example/news/id/' || data[pos + 1].newsId AS url, seq, CAST(pos AS INTEGER) AS pos
+  FROM items WHERE data[pos + 1].newsId IS NOT NULL
+)
+SELECT url, seq AS first_seq, pos AS first_pos FROM named
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY seq, pos) = 1
+"""
+
+
 def news_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """For each listing response, the page URLs 1 to its last page."""
     lp = F.col("j.items.last_page")
