@@ -61,3 +61,66 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by one text column and changed a few
+    partitions at a time.
+
+    A merge reads only the partitions its changes touch, computes their new
+    rows, writes them to a staging folder and then overwrites just those
+    partitions (dynamic partition overwrite); every other partition is left
+    as it is. The work of a merge therefore grows with the changed partitions,
+    not with the table. Overwriting several partitions is not atomic as a
+    whole, so merges must be deterministic: a stream replays a failed batch and
+    the replay writes the same rows again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.part_col = part_col
+
+    def _schema_path(self) -> str:
+        return f"{self.path}/_schema"
+
+    def exists(self) -> bool:
+        fs, hpath, _ = _fs(self.spark, self._schema_path())
+        return fs.exists(hpath)
+
+    def _schema(self):
+        return self.spark.read.parquet(self._schema_path()).schema
+
+    def read(self, parts: list[str] | None = None) -> DataFrame | None:
+        """All rows, or the rows of ``parts``; None before the first merge."""
+        if not self.exists():
+            return None
+        df = self.spark.read.schema(self._schema()).option("basePath", self.path).parquet(self.path)
+        if parts is not None:
+            from pyspark.sql import functions as F
+            df = df.filter(F.col(self.part_col).isin(*parts))
+        return df
+
+    def merge(self, changes: DataFrame, resolve, staging: str) -> None:
+        """Replace the partitions ``changes`` touch with ``resolve(old ∪ changes)``.
+
+        ``changes`` must carry ``part_col`` (never null). ``resolve`` maps the
+        union of the stored rows of those partitions and the changes to their
+        new rows, and must not move rows between partitions. ``staging`` is a
+        folder unique to this merge; it is removed once the partitions are
+        replaced.
+        """
+        # The list of partition values a batch touches is metadata-sized (a
+        # few dates), so it is brought to the driver to prune the stored read.
+        touched = [r[0] for r in changes.select(self.part_col).distinct().collect()]
+        if not touched:
+            return
+        if not self.exists():
+            changes.limit(0).write.mode("overwrite").parquet(self._schema_path())
+        old = self.read(touched)
+        merged = resolve(changes if old is None else old.unionByName(changes))
+        merged.write.mode("errorifexists").parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.part_col).parquet(self.path))
+        fs, hpath, _ = _fs(self.spark, staging)
+        fs.delete(hpath, True)

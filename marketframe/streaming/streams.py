@@ -12,16 +12,19 @@ of order give the same final tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.store import TableStore
+from marketframe.operators.store import PartitionedTable, TableStore
 from marketframe.operators.upsert import pick_per_key
 
 
-def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch: int = 1) -> None:
-    """Drain ``landing`` into ``handle(batch_df, store)``; resumes from the checkpoint."""
+def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch: int = 1,
+         with_epoch: bool = False) -> None:
+    """Drain ``landing`` into ``handle(batch_df, store)`` (or
+    ``handle(batch_df, epoch)`` with ``with_epoch``); resumes from the checkpoint."""
     schema = spark.read.parquet(landing).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
@@ -30,7 +33,10 @@ def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch:
     def on_batch(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        handle(batch, store)
+        if with_epoch:
+            handle(batch, epoch)
+        else:
+            handle(batch, store)
 
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", os.path.join(state, "checkpoint"))
@@ -43,29 +49,44 @@ def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch:
 # --------------------------------------------------------------------------
 
 QUOTE_STORE = "daily_quotes"
+# Partition column of the date-keyed stored tables: the date as text, or
+# "none" for rows without a date, so every row has a partition.
+PART = "part"
+
+
+def _date_part(col: str = "date"):
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM-dd"), F.lit("none"))
+
+
+def _table(spark: SparkSession, state: str, name: str) -> PartitionedTable:
+    return PartitionedTable(spark, os.path.join(state, "tables", name), PART)
+
+
+def _staging(state: str, name: str, epoch: int) -> str:
+    return os.path.join(state, "staging", f"{name}-{epoch}-{uuid.uuid4().hex[:12]}")
 
 
 def quote_feed_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the stored daily quotes current as quote feed files land.
 
-    Each batch's lines are cleaned and merged with the stored quotes by
-    (stock_id, date); the line of the latest landing wins, then the larger
-    line number, also when a corrected file lands in a later batch.
+    The stored quotes are partitioned by date. Each batch's lines are cleaned
+    and merged into the partitions of the dates they carry; per (stock_id,
+    date) the line of the latest landing wins, then the larger line number,
+    also when a corrected file lands in a later batch.
     """
     from marketframe.plans.exchange import QUOTE_COLUMNS, QUOTE_KEYS, clean_quote_lines
 
     order = ["landed_at", "line_no", "file_name"]
+    table = _table(spark, state, QUOTE_STORE)
 
-    def handle(batch: DataFrame, store: TableStore) -> None:
+    def handle(batch: DataFrame, epoch: int) -> None:
         lines = clean_quote_lines(batch.filter(F.col("feed").isin("listed", "otc")))
-        rows = lines.select(*QUOTE_COLUMNS, *order)
-        stored = store.read(QUOTE_STORE)
-        merged = rows if stored is None else stored.unionByName(rows)
-        store.replace(QUOTE_STORE, pick_per_key(merged, QUOTE_KEYS, order, last=True))
+        rows = lines.select(*QUOTE_COLUMNS, *order).withColumn(PART, _date_part())
+        table.merge(rows, lambda df: pick_per_key(df, QUOTE_KEYS, order, last=True),
+                    _staging(state, QUOTE_STORE, epoch))
 
-    _run(spark, landing, state, handle, files_per_batch)
-    return TableStore(spark, os.path.join(state, "tables")).read(QUOTE_STORE).select(
-        "stock_id", "date", "close", "high", "change", "trade_volume")
+    _run(spark, landing, state, handle, files_per_batch, with_epoch=True)
+    return table.read().select("stock_id", "date", "close", "high", "change", "trade_volume")
 
 
 # --------------------------------------------------------------------------
@@ -78,25 +99,26 @@ TRADE_STORE, PAGE_LEDGER = "broker_trades", "broker_page_ledger"
 def broker_pages_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
     """Ingest broker pages as they land, each page once.
 
-    Each batch appends only the trade keys not stored yet, choosing the page
-    with the smallest seq per key; if a page of an already stored key arrives
-    late with a smaller seq it replaces the stored row, so the final table
-    equals the batch ingest of all pages. A ledger row per page is kept too.
+    Stored trades are partitioned by date, and each batch is merged into the
+    dates it carries: per key the page with the smallest seq wins, so a page
+    of an already stored key that arrives late with a smaller seq replaces the
+    stored row and the final table equals the batch ingest of all pages. The
+    page ledger is partitioned by batch, so a replayed batch rewrites its own
+    ledger rows.
     """
     from marketframe.plans.brokers import TRADE_COLUMNS, TRADE_KEYS, parse_broker_pages, trade_rows
 
-    def handle(batch: DataFrame, store: TableStore) -> None:
+    trades_table = _table(spark, state, TRADE_STORE)
+    ledger_table = PartitionedTable(spark, os.path.join(state, "tables", PAGE_LEDGER), "batch")
+    order = ["seq", "table_no", "row_no"]
+
+    def handle(batch: DataFrame, epoch: int) -> None:
         pages = batch.filter(F.col("source") == "broker").persist()
         good = pages.filter((F.col("status") == 200) & F.col("body").isNotNull())
         parsed = parse_broker_pages(good).persist()
-        rows = trade_rows(parsed).select(*TRADE_COLUMNS, "seq", "table_no", "row_no")
-        first = pick_per_key(rows, TRADE_KEYS, ["seq", "table_no", "row_no"], last=False)
-        stored = store.read(TRADE_STORE)
-        if stored is None:
-            store.replace(TRADE_STORE, first)
-        else:
-            merged = pick_per_key(stored.unionByName(first), TRADE_KEYS, ["seq", "table_no", "row_no"], last=False)
-            store.replace(TRADE_STORE, merged)
+        rows = trade_rows(parsed).select(*TRADE_COLUMNS, *order).withColumn(PART, _date_part())
+        trades_table.merge(rows, lambda df: pick_per_key(df, TRADE_KEYS, order, last=False),
+                           _staging(state, TRADE_STORE, epoch))
         n_rows = F.when(F.col("date").isNull(), F.lit(0)).otherwise(
             F.aggregate("trade_tables", F.lit(0), lambda acc, t: acc + F.greatest(F.size(t) - 2, F.lit(0))))
         ok = F.col("parsed") & F.col("has_main") & F.col("t11").isNotNull()
@@ -104,18 +126,28 @@ def broker_pages_stream(spark: SparkSession, landing: str, state: str, files_per
                              .alias("status"), F.when(ok, n_rows).otherwise(F.lit(0)).cast("bigint").alias("rows"))
         skipped = pages.filter(~((F.col("status") == 200) & F.col("body").isNotNull())).select(
             "page_id", "path", F.lit("skipped").alias("status"), F.lit(0).cast("bigint").alias("rows"))
-        ledger = done.unionByName(skipped)
-        old = store.read(PAGE_LEDGER)
-        store.replace(PAGE_LEDGER, ledger if old is None else
-                      old.join(ledger.select("page_id"), "page_id", "left_anti").unionByName(ledger))
+        ledger = done.unionByName(skipped).withColumn("batch", F.lit(str(epoch)))
+        ledger_table.merge(ledger, lambda df: pick_per_key(df, ["page_id"], ["status", "rows", "path"]),
+                           _staging(state, PAGE_LEDGER, epoch))
         parsed.unpersist()
         pages.unpersist()
 
-    _run(spark, landing, state, handle, files_per_batch)
-    return TableStore(spark, os.path.join(state, "tables")).read(TRADE_STORE).select(
+    _run(spark, landing, state, handle, files_per_batch, with_epoch=True)
+    return trades_table.read().select(
         "broker_code", "branch_code", "date", "transaction_type", "stock_id", "stock_name", "buy", "sell")
 
 
+def broker_page_ledger_of(spark: SparkSession, state: str) -> DataFrame | None:
+    """The page ledger a broker stream keeps under ``state``: one row per page,
+    from the first batch that carried it (a replayed file lands its pages again)."""
+    ledger = PartitionedTable(spark, os.path.join(state, "tables", PAGE_LEDGER), "batch").read()
+    if ledger is None:
+        return None
+    first = pick_per_key(ledger, ["page_id"], [F.col("batch").cast("long")], last=False,
+                         columns=["path", "status", "rows"])
+    return first.select("page_id", "path", "status", "rows")
+
+
 # --------------------------------------------------------------------------
 # Filing archives
 # --------------------------------------------------------------------------

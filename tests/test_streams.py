@@ -39,3 +39,22 @@ def test_quote_stream_replay_is_harmless(spark, sf01, tmp_path):
     pq.write_table(table, os.path.join(landing, "part-replay.parquet"))
     again = sorted(streams.quote_feed_stream(spark, landing, state).collect())
     assert first == again
+
+
+def test_broker_stream_restart_and_replay_equal_batch(spark, sf01, tmp_path):
+    from marketframe.plans import brokers
+
+    table = pq.read_table(table_path(sf01, "landed_pages")).sort_by("seq")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    n = table.num_rows
+    land(table, landing, 0, n // 2)
+    streams.broker_pages_stream(spark, landing, state)
+    # Restart with the rest landed, and the first half landed again as a replay.
+    land(table, landing, n // 2, n)
+    pq.write_table(table.slice(0, n // 2), os.path.join(landing, "part-replay.parquet"))
+    got = streams.broker_pages_stream(spark, landing, state)
+    want = brokers.broker_trades_ingest(spark, sf01).select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    ledger = streams.broker_page_ledger_of(spark, state)
+    assert sorted(ledger.collect()) == sorted(brokers.broker_page_ledger(spark, sf01).collect())
