@@ -101,26 +101,44 @@ class PartitionedTable:
             df = df.filter(F.col(self.part_col).isin(*parts))
         return df
 
-    def merge(self, changes: DataFrame, resolve, staging: str) -> None:
-        """Replace the partitions ``changes`` touch with ``resolve(old ∪ changes)``.
-
-        ``changes`` must carry ``part_col`` (never null). ``resolve`` maps the
-        union of the stored rows of those partitions and the changes to their
-        new rows, and must not move rows between partitions. ``staging`` is a
-        folder unique to this merge; it is removed once the partitions are
-        replaced.
+    def merge(self, changes: DataFrame, resolve, staging: str, touched: list[str] | None = None) -> list[str]:
+        """Replace the partitions ``changes`` touch with ``resolve(old, changes)``.
+
+        ``changes`` must carry ``part_col`` (never null). ``old`` holds the
+        stored rows of those partitions (empty before the first merge), and
+        ``resolve`` returns their new rows without moving rows between
+        partitions. ``touched`` adds partitions to rewrite even when no change
+        falls in them (a group that lost all its rows). ``staging`` is a folder
+        unique to this merge; it is removed once the partitions are replaced.
+        Returns the partitions rewritten.
         """
         # The list of partition values a batch touches is metadata-sized (a
-        # few dates), so it is brought to the driver to prune the stored read.
-        touched = [r[0] for r in changes.select(self.part_col).distinct().collect()]
+        # few dates or periods), so it is brought to the driver to prune the
+        # stored read to those partitions.
+        parts = {r[0] for r in changes.select(self.part_col).distinct().collect()} | set(touched or [])
+        touched = sorted(parts)
         if not touched:
-            return
+            return touched
         if not self.exists():
             changes.limit(0).write.mode("overwrite").parquet(self._schema_path())
-        old = self.read(touched)
-        merged = resolve(changes if old is None else old.unionByName(changes))
-        merged.write.mode("errorifexists").parquet(staging)
+        old = self.read(touched).select(*changes.columns)
+        resolve(old, changes).write.mode("errorifexists").parquet(staging)
         (self.spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.part_col).parquet(self.path))
         fs, hpath, _ = _fs(self.spark, staging)
         fs.delete(hpath, True)
+        return touched
+
+
+def last_per_key(keys: list[str], order: list, last: bool = True):
+    """A merge that keeps one row per key of stored rows and changes together."""
+    from marketframe.operators.upsert import pick_per_key
+
+    return lambda old, changes: pick_per_key(old.unionByName(changes), keys, order, last=last)
+
+
+def replace_groups(group_col: str):
+    """A merge in which the changes of a group (say, one filing) replace every
+    stored row of that group."""
+    return lambda old, changes: old.join(changes.select(group_col).distinct(), group_col, "left_anti") \
+        .unionByName(changes)

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.store import PartitionedTable, TableStore
+from marketframe.operators.store import PartitionedTable, TableStore, last_per_key, replace_groups
 from marketframe.operators.upsert import pick_per_key
 
 
@@ -82,8 +82,7 @@ def quote_feed_stream(spark: SparkSession, landing: str, state: str, files_per_b
     def handle(batch: DataFrame, epoch: int) -> None:
         lines = clean_quote_lines(batch.filter(F.col("feed").isin("listed", "otc")))
         rows = lines.select(*QUOTE_COLUMNS, *order).withColumn(PART, _date_part())
-        table.merge(rows, lambda df: pick_per_key(df, QUOTE_KEYS, order, last=True),
-                    _staging(state, QUOTE_STORE, epoch))
+        table.merge(rows, last_per_key(QUOTE_KEYS, order, last=True), _staging(state, QUOTE_STORE, epoch))
 
     _run(spark, landing, state, handle, files_per_batch, with_epoch=True)
     return table.read().select("stock_id", "date", "close", "high", "change", "trade_volume")
@@ -117,8 +116,7 @@ def broker_pages_stream(spark: SparkSession, landing: str, state: str, files_per
         good = pages.filter((F.col("status") == 200) & F.col("body").isNotNull())
         parsed = parse_broker_pages(good).persist()
         rows = trade_rows(parsed).select(*TRADE_COLUMNS, *order).withColumn(PART, _date_part())
-        trades_table.merge(rows, lambda df: pick_per_key(df, TRADE_KEYS, order, last=False),
-                           _staging(state, TRADE_STORE, epoch))
+        trades_table.merge(rows, last_per_key(TRADE_KEYS, order, last=False), _staging(state, TRADE_STORE, epoch))
         n_rows = F.when(F.col("date").isNull(), F.lit(0)).otherwise(
             F.aggregate("trade_tables", F.lit(0), lambda acc, t: acc + F.greatest(F.size(t) - 2, F.lit(0))))
         ok = F.col("parsed") & F.col("has_main") & F.col("t11").isNotNull()
@@ -127,7 +125,7 @@ def broker_pages_stream(spark: SparkSession, landing: str, state: str, files_per
         skipped = pages.filter(~((F.col("status") == 200) & F.col("body").isNotNull())).select(
             "page_id", "path", F.lit("skipped").alias("status"), F.lit(0).cast("bigint").alias("rows"))
         ledger = done.unionByName(skipped).withColumn("batch", F.lit(str(epoch)))
-        ledger_table.merge(ledger, lambda df: pick_per_key(df, ["page_id"], ["status", "rows", "path"]),
+        ledger_table.merge(ledger, last_per_key(["page_id"], ["status", "rows", "path"]),
                            _staging(state, PAGE_LEDGER, epoch))
         parsed.unpersist()
         pages.unpersist()
@@ -155,44 +153,66 @@ def broker_page_ledger_of(spark: SparkSession, state: str) -> DataFrame | None:
 MEMBER_STORE, ITEM_STORE, FILING_LEDGER = "filing_members", "statement_items", "filing_ledger"
 
 
+def _period_part(col: str = "member_name"):
+    """Partition of a filing member: its period (``2023Q3``) from the file
+    name, or "none" when the name carries none."""
+    period = F.regexp_extract(F.col(col), r"-([0-9]{4}Q[1-4])\.html$", 1)
+    return F.when(period != "", period).otherwise(F.lit("none"))
+
+
 def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
     """Process filing archives as they land, each once.
 
-    Members are kept per base name (the latest-landed archive wins). Only the
-    members a batch changes are parsed again: their statement rows and ledger
-    rows replace the stored ones, and the ledger is written after the data.
+    Members, statement items and the ledger are partitioned by the period in
+    the member's file name, so a batch of one quarter's archives rewrites only
+    that quarter. Members are kept per base name (the latest-landed archive
+    wins). Only the members a batch changes are parsed again; their items and
+    ledger rows replace the stored ones, and the ledger is written after the
+    data.
     """
     from marketframe.plans import statements as st
 
-    def handle(batch: DataFrame, store: TableStore) -> None:
-        stored = store.read(MEMBER_STORE)
+    members_table = _table(spark, state, MEMBER_STORE)
+    items_table = _table(spark, state, ITEM_STORE)
+    ledger_table = _table(spark, state, FILING_LEDGER)
+    member_keys = ["member_name", "archive_id", "pos"]
+
+    def handle(batch: DataFrame, epoch: int) -> None:
         cols = ["member_name", "archive_path", "size", "content", "landed_at", "archive_id", "pos"]
-        batch_members = st.expand_archives(batch.select("archive_id", "path", "landed_at", "content")).select(*cols)
-        merged = batch_members if stored is None else stored.select(*cols).unionByName(batch_members)
-        winners = pick_per_key(merged, ["member_name"], ["landed_at", "archive_id", "pos"], last=True)
-        store.replace(MEMBER_STORE, winners)
-        current = store.read(MEMBER_STORE)
-        changed = current.join(batch_members.select("member_name", "archive_id", "pos").distinct(),
-                               ["member_name", "archive_id", "pos"], "left_semi").persist()
+        batch_members = (st.expand_archives(batch.select("archive_id", "path", "landed_at", "content"))
+                         .select(*cols).withColumn(PART, _period_part()).persist())
+        touched = members_table.merge(batch_members, last_per_key(["member_name"], ["landed_at", "archive_id", "pos"]),
+                                      _staging(state, MEMBER_STORE, epoch))
+        # The members of this batch that won their name are the ones to parse again.
+        changed = (members_table.read(touched)
+                   .join(batch_members.select(*member_keys).distinct(), member_keys, "left_semi").persist())
         keys = st.filing_keys_of(changed)
         parsed = st.parse_members(changed)
         classified = st.classify_tables(parsed)
-        items = st._with_keys(st.items_of(st.statement_rows(classified)), keys).select(
+        item_rows = st.items_of(st.statement_rows(classified))
+        items = st._with_keys(item_rows, keys).select(
             "member_name", "stock_id", "year", "quarter", "statement", "period", "row_no", "code",
-            "subject_en", "subject_zh", "amount_raw", "amount")
-        ledger = st.ledger_of(keys, parsed, classified, st.items_of(st.statement_rows(classified)))
+            "subject_en", "subject_zh", "amount_raw", "amount").withColumn(PART, _period_part())
+        ledger = st.ledger_of(keys, parsed, classified, item_rows).withColumn(PART, _period_part())
         names = changed.select("member_name")
-        old_items = store.read(ITEM_STORE)
-        store.replace(ITEM_STORE, items if old_items is None else
-                      old_items.join(names, "member_name", "left_anti").unionByName(items))
-        old_ledger = store.read(FILING_LEDGER)
-        store.replace(FILING_LEDGER, ledger if old_ledger is None else
-                      old_ledger.join(names, "member_name", "left_anti").unionByName(ledger))
+
+        def replace_changed(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.join(names, "member_name", "left_anti").unionByName(new)
+
+        items_table.merge(items, replace_changed, _staging(state, ITEM_STORE, epoch), touched)
+        ledger_table.merge(ledger, replace_changed, _staging(state, FILING_LEDGER, epoch), touched)
         changed.unpersist()
+        batch_members.unpersist()
 
-    _run(spark, landing, state, handle, files_per_batch)
-    return TableStore(spark, os.path.join(state, "tables")).read(ITEM_STORE).select(
-        "stock_id", "year", "quarter", "statement", "row_no", "code", "amount")
+    _run(spark, landing, state, handle, files_per_batch, with_epoch=True)
+    items = items_table.read()
+    return items.select("stock_id", "year", "quarter", "statement", "row_no", "code", "amount")
+
+
+def filing_ledger_of(spark: SparkSession, state: str) -> DataFrame | None:
+    """The filing ledger a filing stream keeps under ``state``."""
+    ledger = _table(spark, state, FILING_LEDGER).read()
+    return None if ledger is None else ledger.drop(PART)
 
 
 def stored_table(spark: SparkSession, state: str, name: str) -> DataFrame | None:

@@ -58,3 +58,22 @@ def test_broker_stream_restart_and_replay_equal_batch(spark, sf01, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
     ledger = streams.broker_page_ledger_of(spark, state)
     assert sorted(ledger.collect()) == sorted(brokers.broker_page_ledger(spark, sf01).collect())
+
+
+def test_filing_stream_restart_and_replay_equal_batch(spark, data_root, tmp_path):
+    from marketframe.plans import statements
+
+    folder = os.path.join(data_root, "sf0.1")
+    table = pq.read_table(table_path(folder, "filing_archives")).sort_by("landed_at")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    n = table.num_rows
+    land(table, landing, 0, n // 2)
+    streams.filing_inbox_stream(spark, landing, state)
+    land(table, landing, n // 2, n)
+    pq.write_table(table.slice(0, 1), os.path.join(landing, "part-replay.parquet"))
+    got = streams.filing_inbox_stream(spark, landing, state)
+    want = statements.statement_items(spark, folder).select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    ledger = streams.filing_ledger_of(spark, state).select("member_name", "status", "reason", "items")
+    assert sorted(ledger.collect()) == sorted(statements.filing_ledger(spark, folder).collect())
