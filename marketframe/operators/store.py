@@ -130,15 +130,14 @@ class PartitionedTable:
         return touched
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, a scratch folder the caller created in this same run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def last_per_key(keys: list[str], order: list, last: bool = True):
     """A merge that keeps one row per key of stored rows and changes together."""
     from marketframe.operators.upsert import pick_per_key
 
     return lambda old, changes: pick_per_key(old.unionByName(changes), keys, order, last=last)
-
-
-def replace_groups(group_col: str):
-    """A merge in which the changes of a group (say, one filing) replace every
-    stored row of that group."""
-    return lambda old, changes: old.join(changes.select(group_col).distinct(), group_col, "left_anti") \
-        .unionByName(changes)

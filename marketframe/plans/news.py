@@ -146,7 +146,12 @@ def news_url_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed article with its fields, before one is kept per headline."""
-    pages = landed_pages(spark, folder, "news_article", columns=("page_id", "url", "seq", "body"))
+    return articles_of(landed_pages(spark, folder, "news_article", columns=("page_id", "url", "seq", "body")))
+
+
+def articles_of(pages: DataFrame) -> DataFrame:
+    """Article fields of good article fetches (page_id, url, seq, body);
+    pages without a headline are dropped."""
     sel = select_step(pages, article_layout, ARTICLE_FIELDS, keep=["page_id", "url", "seq"])
     date_token = F.split(trim_ws(F.col("time_text")), " ", 2).getItem(0)
     return sel.select(

@@ -1,12 +1,14 @@
 """Incremental loads on Structured Streaming.
 
 Each job reads a landing folder of Parquet files with ``readStream``, handles
-every micro-batch in ``foreachBatch`` and keeps its results as versioned
-stored tables under a state folder, next to the stream's checkpoint. Progress
-is checkpointed, so a restarted job resumes after the last committed batch.
-Every merge picks winners by an explicit order carried in the rows (seq or
-landing time), never by arrival, so a replayed batch or batches arriving out
-of order give the same final tables.
+every micro-batch in ``foreachBatch`` and keeps its results as partitioned
+tables under a state folder, next to the stream's checkpoint. A batch
+rewrites only the partitions it touches (dates, filing periods or hash
+buckets of a key), so its cost follows the batch, not the stored history.
+Progress is checkpointed, so a restarted job resumes after the last
+committed batch. Every merge picks winners by an explicit order carried in
+the rows (seq or landing time), never by arrival, so a replayed batch or
+batches arriving out of order give the same final tables.
 """
 
 from __future__ import annotations
@@ -17,26 +19,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.store import PartitionedTable, TableStore, last_per_key, replace_groups
+from marketframe.operators.store import PartitionedTable, last_per_key, remove_own_folder
 from marketframe.operators.upsert import pick_per_key
 
 
-def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch: int = 1,
-         with_epoch: bool = False) -> None:
-    """Drain ``landing`` into ``handle(batch_df, store)`` (or
-    ``handle(batch_df, epoch)`` with ``with_epoch``); resumes from the checkpoint."""
+def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch: int = 1) -> None:
+    """Drain ``landing`` into ``handle(batch_df, batch_id)``; resumes from the checkpoint."""
     schema = spark.read.parquet(landing).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
-    store = TableStore(spark, os.path.join(state, "tables"))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        if with_epoch:
-            handle(batch, epoch)
-        else:
-            handle(batch, store)
+        handle(batch, epoch)
 
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", os.path.join(state, "checkpoint"))
@@ -84,7 +80,7 @@ def quote_feed_stream(spark: SparkSession, landing: str, state: str, files_per_b
         rows = lines.select(*QUOTE_COLUMNS, *order).withColumn(PART, _date_part())
         table.merge(rows, last_per_key(QUOTE_KEYS, order, last=True), _staging(state, QUOTE_STORE, epoch))
 
-    _run(spark, landing, state, handle, files_per_batch, with_epoch=True)
+    _run(spark, landing, state, handle, files_per_batch)
     return table.read().select("stock_id", "date", "close", "high", "change", "trade_volume")
 
 
@@ -130,7 +126,7 @@ def broker_pages_stream(spark: SparkSession, landing: str, state: str, files_per
         parsed.unpersist()
         pages.unpersist()
 
-    _run(spark, landing, state, handle, files_per_batch, with_epoch=True)
+    _run(spark, landing, state, handle, files_per_batch)
     return trades_table.read().select(
         "broker_code", "branch_code", "date", "transaction_type", "stock_id", "stock_name", "buy", "sell")
 
@@ -204,7 +200,7 @@ def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per
         changed.unpersist()
         batch_members.unpersist()
 
-    _run(spark, landing, state, handle, files_per_batch, with_epoch=True)
+    _run(spark, landing, state, handle, files_per_batch)
     items = items_table.read()
     return items.select("stock_id", "year", "quarter", "statement", "row_no", "code", "amount")
 
@@ -215,54 +211,87 @@ def filing_ledger_of(spark: SparkSession, state: str) -> DataFrame | None:
     return None if ledger is None else ledger.drop(PART)
 
 
-def stored_table(spark: SparkSession, state: str, name: str) -> DataFrame | None:
-    """Read a table a stream job keeps under ``state``."""
-    return TableStore(spark, os.path.join(state, "tables")).read(name)
-
-
 # --------------------------------------------------------------------------
 # Company profiles
 # --------------------------------------------------------------------------
 
 ARTICLE_STORE, MENTION_STORE, PROFILE_STORE = "news", "mentions", "company_profiles"
+COMPANY_INDEX = "company_index"
+# Hash buckets of the headline- and company-keyed stored tables.
+BUCKETS = 32
+
+
+def _bucket(col: str):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("string")
 
 
 def company_profile_stream(spark: SparkSession, landing: str, state: str, base_profiles: DataFrame,
                            files_per_batch: int = 1) -> DataFrame:
     """Keep company profiles current as articles land.
 
-    Articles are kept one per headline (latest fetch wins); their tags are
-    stored as mentions keyed by (headline, position), so an article seen again
-    replaces its mentions instead of adding to them. Profiles are then derived
-    from ``base_profiles`` and all stored mentions, which makes a replayed
-    batch harmless.
+    Articles are kept one per headline (latest fetch wins) and their tags as
+    mentions keyed by (headline, position), both in hash buckets of the
+    headline, so an article seen again replaces its mentions instead of adding
+    to them. A company index (company, headline) sits in hash buckets of the
+    company. A profile depends only on the articles naming its company, so each
+    batch recomputes just the companies named by the old or new version of an
+    article it changed, from the articles the index lists for them, and
+    rewrites only the buckets involved. A replayed batch writes the same rows.
     """
-    from marketframe.functions.dates import SLASHED, parse_date
-    from marketframe.functions.text import trim_ws
-    from marketframe.plans.news import classify_tags, profile_updates
-    from marketframe.sources.pages import ARTICLE_FIELDS, article_layout, select_step
+    from marketframe.plans.news import articles_of, classify_tags, profile_updates
 
     base = base_profiles.select("name", "tags", "advisors", "advised_times")
+    articles_t = PartitionedTable(spark, os.path.join(state, "tables", ARTICLE_STORE), "bucket")
+    mentions_t = PartitionedTable(spark, os.path.join(state, "tables", MENTION_STORE), "bucket")
+    index_t = PartitionedTable(spark, os.path.join(state, "tables", COMPANY_INDEX), "bucket")
+    profiles_t = PartitionedTable(spark, os.path.join(state, "tables", PROFILE_STORE), "bucket")
 
-    def handle(batch: DataFrame, store: TableStore) -> None:
+    def handle(batch: DataFrame, epoch: int) -> None:
         pages = batch.filter((F.col("source") == "news_article") & (F.col("status") == 200)
-                             & F.col("body").isNotNull())
-        sel = select_step(pages, article_layout, ARTICLE_FIELDS, keep=["page_id", "url", "seq"])
-        date_token = F.split(trim_ws(F.col("time_text")), " ", 2).getItem(0)
-        arts = sel.select(
-            "url", "seq", trim_ws(F.col("headline")).alias("headline"), parse_date(date_token, SLASHED).alias("date"),
-            F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags"),
-            F.slice(F.coalesce(F.col("p_nodes"), F.array().cast("array<string>")), 5, 1 << 30).alias("content"),
-        ).filter(F.col("headline").isNotNull() & (F.col("headline") != ""))
-        stored = store.read(ARTICLE_STORE)
-        merged = arts if stored is None else stored.unionByName(arts)
-        latest = pick_per_key(merged, ["headline"], ["seq"], last=True)
-        store.replace(ARTICLE_STORE, latest)
-        articles = store.read(ARTICLE_STORE)
-        mentions = classify_tags(articles, base)
-        store.replace(MENTION_STORE, mentions)
-        store.replace(PROFILE_STORE, profile_updates(store.read(MENTION_STORE), base))
+                             & F.col("body").isNotNull()).select("page_id", "url", "seq", "body")
+        arts = articles_of(pages).drop("page_id").withColumn("bucket", _bucket("headline")).persist()
+        touched = articles_t.merge(arts, last_per_key(["headline"], ["seq"]), _staging(state, ARTICLE_STORE, epoch))
+        # Articles of this batch that are now the stored version of their headline.
+        changed = (articles_t.read(touched)
+                   .join(arts.select("headline", "seq").distinct(), ["headline", "seq"], "left_semi"))
+        heads = changed.select("headline").distinct()
+        new_mentions = classify_tags(changed, base).withColumn("bucket", _bucket("headline"))
+        old_named = (mentions_t.read(touched).filter(F.col("kind") == "company")
+                     .join(heads, "headline", "left_semi").select(F.col("tag").alias("name"))
+                     if mentions_t.exists() else spark.createDataFrame([], "name STRING"))
+        new_named = new_mentions.filter(F.col("kind") == "company").select(F.col("tag").alias("name"))
+        # Companies whose profile may change, kept before the mentions are replaced.
+        companies_path = _staging(state, "companies", epoch)
+        old_named.unionByName(new_named).distinct().withColumn("bucket", _bucket("name")) \
+            .write.mode("errorifexists").parquet(companies_path)
+        companies = spark.read.parquet(companies_path)
+
+        def replace_changed(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.join(heads, "headline", "left_anti").unionByName(new)
+
+        mentions_t.merge(new_mentions, replace_changed, _staging(state, MENTION_STORE, epoch), touched)
+        company_buckets = [r[0] for r in companies.select("bucket").distinct().collect()]
+        index_rows = (new_mentions.filter(F.col("kind") == "company")
+                      .select(F.col("tag").alias("name"), "headline").distinct()
+                      .withColumn("bucket", _bucket("name")))
+        index_t.merge(index_rows, replace_changed, _staging(state, COMPANY_INDEX, epoch), company_buckets)
+        if company_buckets:
+            naming = (index_t.read(company_buckets).join(companies.select("name"), "name", "left_semi")
+                      .select("headline").distinct().withColumn("bucket", _bucket("headline")))
+            article_buckets = [r[0] for r in naming.select("bucket").distinct().collect()]
+            related = mentions_t.read(article_buckets).join(naming.select("headline"), "headline", "left_semi") \
+                if article_buckets else new_mentions.limit(0)
+            updated = profile_updates(related.drop("bucket"), base.join(companies.select("name"), "name", "left_semi"))
+            names = companies.select("name")
+            profiles_t.merge(updated.withColumn("bucket", _bucket("name")),
+                             lambda old, new: old.join(names, "name", "left_anti").unionByName(new),
+                             _staging(state, PROFILE_STORE, epoch), company_buckets)
+        remove_own_folder(spark, companies_path)
+        arts.unpersist()
 
     _run(spark, landing, state, handle, files_per_batch)
-    out = TableStore(spark, os.path.join(state, "tables")).read(PROFILE_STORE)
-    return base if out is None else out
+    updated = profiles_t.read()
+    if updated is None:
+        return base
+    updated = updated.drop("bucket")
+    return base.join(updated.select("name"), "name", "left_anti").unionByName(updated)

@@ -77,3 +77,24 @@ def test_filing_stream_restart_and_replay_equal_batch(spark, data_root, tmp_path
     assert sorted(got.collect()) == sorted(want.collect())
     ledger = streams.filing_ledger_of(spark, state).select("member_name", "status", "reason", "items")
     assert sorted(ledger.collect()) == sorted(statements.filing_ledger(spark, folder).collect())
+
+
+def test_profile_stream_restart_and_replay_equal_batch(spark, sf01, tmp_path):
+    from marketframe.plans import news
+
+    table = pq.read_table(table_path(sf01, "landed_pages")).sort_by("seq")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    os.makedirs(landing)
+    n = table.num_rows
+    base = news.profiles(spark, sf01)
+    land(table, landing, 0, n // 3)
+    streams.company_profile_stream(spark, landing, state, base)
+    land(table, landing, n // 3, n)
+    pq.write_table(table.slice(0, n // 3), os.path.join(landing, "part-replay.parquet"))
+    got = streams.company_profile_stream(spark, landing, state, base)
+    want = news.company_profiles_build(spark, sf01)
+
+    def norm(df):
+        return sorted((r.name, tuple(r.tags), tuple(r.advisors), tuple(r.advised_times)) for r in df.collect())
+
+    assert norm(got) == norm(want)
