@@ -91,3 +91,31 @@ def test_strict_date_parsing(spark):
     assert one(spark, lambda c: dates.parse_date(c, dates.COMPACT), "20230105") == dt.date(2023, 1, 5)
     assert one(spark, lambda c: dates.parse_date(c, dates.COMPACT), "查無資料") is None
     assert one(spark, lambda c: dates.parse_date(c, dates.DASHED), "2023-2-9") == dt.date(2023, 2, 9)
+
+
+def test_file_name_metadata_round_trip(spark):
+    df = spark.createDataFrame([("1A01", "元星-松山", "E")], "code string, branch string, kind string")
+    written = df.select(names.write_name([("BranchCode", F.col("code")), ("BranchName", F.col("branch"))],
+                                         F.col("kind")).alias("path")).first()["path"]
+    assert written == "BranchCode-1A01_BranchName-元星-松山__E"
+    back = spark.createDataFrame([(written,)], "p string").select(
+        names.name_value(names.name_parts(F.col("p")), "BranchCode").alias("c"),
+        names.name_value(names.name_parts(F.col("p")), "BranchName").alias("n")).first()
+    assert (back.c, back.n) == ("1A01", "元星-松山")
+
+
+def test_dates_in_every_form_and_epoch(spark):
+    for raw in ["20230209", "2023-2-9", "2023-02-09", "2023/2/9"]:
+        assert one(spark, dates.parse_any_date, raw) == dt.date(2023, 2, 9), raw
+    for raw in ["2023029", "2023-13-01", "x", None]:
+        assert one(spark, dates.parse_any_date, raw) is None, raw
+    assert one(spark, dates.epoch_seconds, dt.date(2023, 1, 1), "date") == 1672502400
+    assert one(spark, dates.format_unpadded, dt.date(2023, 2, 9), "date") == "2023-2-9"
+
+
+def test_text_modes(spark):
+    raw = " 營業　收入：\n合計 \r"
+    assert one(spark, lambda c: text.normalize_text(c, "all_ws"), raw) == "營業收入：合計"
+    assert one(spark, lambda c: text.normalize_text(c, "space_crlf"), raw) == "營業　收入：合計"
+    assert one(spark, lambda c: text.normalize_text(c, "report"), raw) == "營業收入合計\r"
+    assert one(spark, lambda c: text.normalize_text(c, "subject"), "  Total Assets　") == "total assets"

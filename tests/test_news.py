@@ -119,3 +119,9 @@ def test_backfill_plan_marks_landed_windows(spark, folder):
     one = news.news_backfill_plan(spark, folder, newer="2023-01-31", older="2023-01-01").collect()
     assert [(r.start_at, r.end_at, r.landed) for r in one] == [(t0, t0 + w, True)]
     assert news.news_backfill_plan(spark, folder, newer="2023-01-01", older="2023-01-31").count() == 0
+
+
+def test_append_to_one_profile(spark):
+    stored = spark.createDataFrame([("甲", ["a"]), ("乙", [])], "name string, tags array<string>")
+    got = {r.name: r.tags for r in news.append_to_profile(stored, "乙", "tags", "b").collect()}
+    assert got == {"甲": ["a"], "乙": ["b"]}
