@@ -189,11 +189,12 @@ def brokers_from_list(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.max_by(F.col("opt.value"), F.col("pos")).alias("broker_code")))
 
 
-def branch_broker_match(spark: SparkSession, folder: str) -> DataFrame:
+def branch_broker_match(spark: SparkSession, folder: str, brokers: DataFrame | None = None) -> DataFrame:
     """Each branch line with the broker whose name equals the part of the branch
-    name before the dash; unmatched lines get nulls and ``matched`` false."""
+    name before the dash; unmatched lines get nulls and ``matched`` false.
+    ``brokers`` is the option list when the caller has read it already."""
     branches = branch_list_clean(spark, folder)
-    brokers = brokers_from_list(spark, folder)
+    brokers = brokers_from_list(spark, folder) if brokers is None else brokers
     # The broker side is one page's option list, small by construction and checked.
     joined = branches.join(broadcast_if_small(brokers), branches.broker_part == brokers.broker_name, "left")
     return joined.select("file_name", "line_no", "branch_code", "name", "broker_code", "broker_name",
@@ -208,7 +209,7 @@ def broker_master_build(spark: SparkSession, folder: str, stored: DataFrame | No
     """Brokers with their maps of branch code to canonical branch name, upserted
     into the stored broker table by name."""
     brokers = brokers_from_list(spark, folder)
-    matched = branch_broker_match(spark, folder).filter(
+    matched = branch_broker_match(spark, folder, brokers).filter(
         F.col("matched") & F.col("branch_code").isNotNull() & ~F.col("branch_code").isin(*STRAY_BRANCH_KEYS))
     per_code = (matched.groupBy("broker_name", "branch_code")
                 .agg(F.max_by("name", F.struct("file_name", "line_no")).alias("branch_name")))
