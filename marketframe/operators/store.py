@@ -101,22 +101,24 @@ class PartitionedTable:
             df = df.filter(F.col(self.part_col).isin(*parts))
         return df
 
-    def merge(self, changes: DataFrame, resolve, staging: str, touched: list[str] | None = None) -> list[str]:
+    def merge(self, changes: DataFrame, resolve, staging: str, parts: list[str] | None = None) -> list[str]:
         """Replace the partitions ``changes`` touch with ``resolve(old, changes)``.
 
         ``changes`` must carry ``part_col`` (never null). ``old`` holds the
         stored rows of those partitions (empty before the first merge), and
         ``resolve`` returns their new rows without moving rows between
-        partitions. ``touched`` adds partitions to rewrite even when no change
-        falls in them (a group that lost all its rows). ``staging`` is a folder
-        unique to this merge; it is removed once the partitions are replaced.
-        Returns the partitions rewritten.
+        partitions. ``parts``, when the caller knows them, are the partitions
+        to rewrite: they must hold every change, and may hold more (a group that
+        lost all its rows). ``staging`` is a folder unique to this merge; it is
+        removed once the partitions are replaced. Returns the partitions
+        rewritten.
         """
-        # The list of partition values a batch touches is metadata-sized (a
-        # few dates or periods), so it is brought to the driver to prune the
-        # stored read to those partitions.
-        parts = {r[0] for r in changes.select(self.part_col).distinct().collect()} | set(touched or [])
-        touched = sorted(parts)
+        if parts is None:
+            # The partition values a batch touches are metadata-sized (a few
+            # dates or periods), so they are brought to the driver to prune the
+            # stored read to those partitions.
+            parts = [r[0] for r in changes.select(self.part_col).distinct().collect()]
+        touched = sorted(set(parts))
         if not touched:
             return touched
         if not self.exists():

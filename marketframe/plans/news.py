@@ -183,16 +183,24 @@ def profiles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profile_store", ["name", "tags", "advisors", "advised_times"])
 
 
-def classify_tags(news: DataFrame, names: DataFrame) -> DataFrame:
+def company_names(names: DataFrame) -> DataFrame:
+    """The known company names as (tag, is_company), one row per name.
+
+    Broadcast when small, so a tag carried by a large share of all articles is
+    never gathered into one shuffle partition when tags are matched to names."""
+    return broadcast_if_small(names.select(F.col("name").alias("tag")).distinct()
+                              .withColumn("is_company", F.lit(True)))
+
+
+def classify_tags(news: DataFrame, names: DataFrame, companies: DataFrame | None = None) -> DataFrame:
     """Each tag position of each article as company, advisor or topic; company
-    wins. ``noise`` marks articles tagged exactly with the noise marker."""
+    wins. ``noise`` marks articles tagged exactly with the noise marker.
+    ``companies`` is :func:`company_names` of ``names`` when already built."""
     tags = news.select("headline", "date",
                        F.coalesce(F.array_contains("tags", NOISE_TAG), F.lit(False)).alias("noise"),
                        F.posexplode("tags").alias("pos", "tag"))
-    companies = names.select(F.col("name").alias("tag")).distinct().withColumn("is_company", F.lit(True))
-    # One row per known company: broadcast when small, so a tag carried by a
-    # large share of all articles is never gathered into one shuffle partition.
-    joined = tags.join(broadcast_if_small(companies), "tag", "left")
+    companies = company_names(names) if companies is None else companies
+    joined = tags.join(companies, "tag", "left")
     kind = (F.when(F.coalesce(F.col("is_company"), F.lit(False)), F.lit("company"))
             .when(F.col("tag").contains(ADVISOR_PART), F.lit("advisor"))
             .otherwise(F.lit("topic")))

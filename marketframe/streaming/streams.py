@@ -122,7 +122,7 @@ def broker_pages_stream(spark: SparkSession, landing: str, state: str, files_per
             "page_id", "path", F.lit("skipped").alias("status"), F.lit(0).cast("bigint").alias("rows"))
         ledger = done.unionByName(skipped).withColumn("batch", F.lit(str(epoch)))
         ledger_table.merge(ledger, last_per_key(["page_id"], ["status", "rows", "path"]),
-                           _staging(state, PAGE_LEDGER, epoch))
+                           _staging(state, PAGE_LEDGER, epoch), parts=[str(epoch)])
         parsed.unpersist()
         pages.unpersist()
 
@@ -195,8 +195,9 @@ def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per
         def replace_changed(old: DataFrame, new: DataFrame) -> DataFrame:
             return old.join(names, "member_name", "left_anti").unionByName(new)
 
-        items_table.merge(items, replace_changed, _staging(state, ITEM_STORE, epoch), touched)
-        ledger_table.merge(ledger, replace_changed, _staging(state, FILING_LEDGER, epoch), touched)
+        # Items and ledger rows sit in their member's period, one of the periods touched.
+        items_table.merge(items, replace_changed, _staging(state, ITEM_STORE, epoch), parts=touched)
+        ledger_table.merge(ledger, replace_changed, _staging(state, FILING_LEDGER, epoch), parts=touched)
         changed.unpersist()
         batch_members.unpersist()
 
@@ -215,10 +216,9 @@ def filing_ledger_of(spark: SparkSession, state: str) -> DataFrame | None:
 # Company profiles
 # --------------------------------------------------------------------------
 
-ARTICLE_STORE, MENTION_STORE, PROFILE_STORE = "news", "mentions", "company_profiles"
-COMPANY_INDEX = "company_index"
-# Hash buckets of the headline- and company-keyed stored tables.
-BUCKETS = 32
+ARTICLE_STORE, PROFILE_STORE = "news", "company_profiles"
+# Hash buckets of the headline-keyed articles and the company-keyed profiles.
+BUCKETS = 8
 
 
 def _bucket(col: str):
@@ -229,63 +229,54 @@ def company_profile_stream(spark: SparkSession, landing: str, state: str, base_p
                            files_per_batch: int = 1) -> DataFrame:
     """Keep company profiles current as articles land.
 
-    Articles are kept one per headline (latest fetch wins) and their tags as
-    mentions keyed by (headline, position), both in hash buckets of the
-    headline, so an article seen again replaces its mentions instead of adding
-    to them. A company index (company, headline) sits in hash buckets of the
-    company. A profile depends only on the articles naming its company, so each
-    batch recomputes just the companies named by the old or new version of an
-    article it changed, from the articles the index lists for them, and
-    rewrites only the buckets involved. A replayed batch writes the same rows.
+    Articles are stored one per headline (latest fetch wins) in hash buckets
+    of the headline, so an article seen again replaces its earlier version
+    instead of adding to it. A profile depends only on the articles naming its
+    company, so each batch recomputes just the companies named by the old or
+    new version of an article it changed: their articles are found by reading
+    the stored tags (a narrow column scan), their tags are classified again,
+    and only the profile buckets of those companies are rewritten. A replayed
+    batch writes the same rows.
     """
-    from marketframe.plans.news import articles_of, classify_tags, profile_updates
+    from marketframe.plans.news import articles_of, classify_tags, company_names, profile_updates
 
     base = base_profiles.select("name", "tags", "advisors", "advised_times")
+    known = company_names(base)
     articles_t = PartitionedTable(spark, os.path.join(state, "tables", ARTICLE_STORE), "bucket")
-    mentions_t = PartitionedTable(spark, os.path.join(state, "tables", MENTION_STORE), "bucket")
-    index_t = PartitionedTable(spark, os.path.join(state, "tables", COMPANY_INDEX), "bucket")
     profiles_t = PartitionedTable(spark, os.path.join(state, "tables", PROFILE_STORE), "bucket")
 
+    def named(articles: DataFrame) -> DataFrame:
+        """Known companies named by ``articles``."""
+        tags = articles.select(F.explode("tags").alias("tag"))
+        return tags.join(known, "tag", "left_semi").select(F.col("tag").alias("name"))
+
     def handle(batch: DataFrame, epoch: int) -> None:
         pages = batch.filter((F.col("source") == "news_article") & (F.col("status") == 200)
                              & F.col("body").isNotNull()).select("page_id", "url", "seq", "body")
         arts = articles_of(pages).drop("page_id").withColumn("bucket", _bucket("headline")).persist()
-        touched = articles_t.merge(arts, last_per_key(["headline"], ["seq"]), _staging(state, ARTICLE_STORE, epoch))
-        # Articles of this batch that are now the stored version of their headline.
-        changed = (articles_t.read(touched)
-                   .join(arts.select("headline", "seq").distinct(), ["headline", "seq"], "left_semi"))
-        heads = changed.select("headline").distinct()
-        new_mentions = classify_tags(changed, base).withColumn("bucket", _bucket("headline"))
-        old_named = (mentions_t.read(touched).filter(F.col("kind") == "company")
-                     .join(heads, "headline", "left_semi").select(F.col("tag").alias("name"))
-                     if mentions_t.exists() else spark.createDataFrame([], "name STRING"))
-        new_named = new_mentions.filter(F.col("kind") == "company").select(F.col("tag").alias("name"))
-        # Companies whose profile may change, kept before the mentions are replaced.
+        heads = arts.select("headline", "bucket").distinct()
+        # Companies named by the stored versions of this batch's headlines, and by the
+        # batch's own articles, kept before the articles are replaced.
+        old = (articles_t.read().join(heads, ["bucket", "headline"], "left_semi")
+               if articles_t.exists() else arts.limit(0))
         companies_path = _staging(state, "companies", epoch)
-        old_named.unionByName(new_named).distinct().withColumn("bucket", _bucket("name")) \
+        named(old).unionByName(named(arts)).distinct().withColumn("bucket", _bucket("name")) \
             .write.mode("errorifexists").parquet(companies_path)
+        articles_t.merge(arts, last_per_key(["headline"], ["seq"]), _staging(state, ARTICLE_STORE, epoch))
         companies = spark.read.parquet(companies_path)
-
-        def replace_changed(old: DataFrame, new: DataFrame) -> DataFrame:
-            return old.join(heads, "headline", "left_anti").unionByName(new)
-
-        mentions_t.merge(new_mentions, replace_changed, _staging(state, MENTION_STORE, epoch), touched)
         company_buckets = [r[0] for r in companies.select("bucket").distinct().collect()]
-        index_rows = (new_mentions.filter(F.col("kind") == "company")
-                      .select(F.col("tag").alias("name"), "headline").distinct()
-                      .withColumn("bucket", _bucket("name")))
-        index_t.merge(index_rows, replace_changed, _staging(state, COMPANY_INDEX, epoch), company_buckets)
         if company_buckets:
-            naming = (index_t.read(company_buckets).join(companies.select("name"), "name", "left_semi")
-                      .select("headline").distinct().withColumn("bucket", _bucket("headline")))
-            article_buckets = [r[0] for r in naming.select("bucket").distinct().collect()]
-            related = mentions_t.read(article_buckets).join(naming.select("headline"), "headline", "left_semi") \
-                if article_buckets else new_mentions.limit(0)
-            updated = profile_updates(related.drop("bucket"), base.join(companies.select("name"), "name", "left_semi"))
+            stored = articles_t.read()
+            naming = (stored.select("headline", F.explode("tags").alias("tag"))
+                      .join(companies.select(F.col("name").alias("tag")), "tag", "left_semi")
+                      .select("headline").distinct())
+            related = stored.join(naming, "headline", "left_semi")
+            mentions = classify_tags(related, base, known)
+            updated = profile_updates(mentions, base.join(companies.select("name"), "name", "left_semi"))
             names = companies.select("name")
             profiles_t.merge(updated.withColumn("bucket", _bucket("name")),
-                             lambda old, new: old.join(names, "name", "left_anti").unionByName(new),
-                             _staging(state, PROFILE_STORE, epoch), company_buckets)
+                             lambda old_rows, new: old_rows.join(names, "name", "left_anti").unionByName(new),
+                             _staging(state, PROFILE_STORE, epoch), parts=company_buckets)
         remove_own_folder(spark, companies_path)
         arts.unpersist()
 
