@@ -78,7 +78,7 @@ def test_bulk_reset(spark, folder):
     assert (row.name, row.tags, row.advisors, row.advised_times) == ("C", [], [], [])
 
 
-def _reference_windows(newer, older, clip=False):
+def _plain_windows(newer, older, clip=False):
     """The backward 30-day loop over a range, written plainly as a check."""
     out, top = [], newer
     while top > older:
@@ -97,7 +97,7 @@ def test_backfill_windows_match_the_loop(spark):
         for r in news.backfill_windows(ranges, clip).collect():
             got.setdefault(r.id, []).append((r.window_no, r.start_at, r.end_at))
         for i, (a, b) in enumerate(cases):
-            want = list(enumerate(_reference_windows(a, b, clip)))
+            want = list(enumerate(_plain_windows(a, b, clip)))
             assert sorted(got.get(i, [])) == [(n, s, e) for n, (s, e) in want], (i, clip)
 
 
