@@ -101,6 +101,26 @@ def backfill_windows(ranges: DataFrame, clip: bool = False) -> DataFrame:
     return windows.select("*", start.alias("start_at")).drop("newer", "older")
 
 
+# DuckDB SQL over landed_pages stating the backfill windows over the span of the landed listings.
+NEWS_BACKFILL_PLAN_SQL = f"""
+WITH l AS (
+  SELECT TRY_CAST(regexp_extract(url, '[?&]startAt=([^&#]*)', 1) AS BIGINT) AS start_at,
+         TRY_CAST(regexp_extract(url, '[?&]endAt=([^&#]*)', 1) AS BIGINT) AS end_at,
+         coalesce(status = 200, false) AND body IS NOT NULL AS ok
+  FROM landed_pages WHERE source = 'news_listing'
+), span AS (SELECT max(end_at) AS newer, min(start_at) AS older FROM l),
+w AS (
+  SELECT CAST(n AS INTEGER) AS window_no, newer - n * {WINDOW_SECONDS} AS end_at
+  FROM span, range(0, CAST(ceil((newer - older) / {WINDOW_SECONDS}) AS BIGINT)) AS t(n)
+  WHERE newer > older
+)
+SELECT window_no, end_at - {WINDOW_SECONDS} AS start_at, end_at,
+       '{LISTING_API}?limit={LISTING_PAGE_SIZE}&page=1&startAt=' || (end_at - {WINDOW_SECONDS}) || '&endAt=' || end_at AS url,
+       EXISTS (SELECT 1 FROM l WHERE l.ok AND l.start_at = w.end_at - {WINDOW_SECONDS} AND l.end_at = w.end_at) AS landed
+FROM w
+"""
+
+
 def news_backfill_plan(spark: SparkSession, folder: str, newer: str | None = None, older: str | None = None,
                        clip: bool = False) -> DataFrame:
     """The listing windows needed to cover a period, newest first, and whether
