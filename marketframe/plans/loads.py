@@ -1,46 +1,83 @@
 """The full batch load: every landed table cleaned and merged into the stored
-tables, each written as a new committed version."""
+tables.
+
+Date-keyed tables (quotes, shareholdings, day trades, broker trades) are
+partitioned by date, and a load rewrites only the dates it carries, so a
+daily load costs a day's data and not the stored history. The small tables
+(brokers, news, material prices) are written whole as new committed
+versions."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.store import TableStore
+from marketframe.operators.store import PartitionedTable, TableStore
+from marketframe.operators.upsert import append_new_keys, keyed_upsert
 
+PART = "part"
 
-def _loads():
-    from marketframe.plans import brokers, commodities, exchange, news
 
-    # (stored table, step taking the stored table or None and giving its next version), in load order.
-    return [
-        ("daily_quotes", lambda s, f, t: exchange.load_quotes(s, f, "listed", t)),
-        ("daily_quotes", lambda s, f, t: exchange.load_quotes(s, f, "otc", t)),
-        ("shareholdings", exchange.shareholding_load),
-        ("day_trades", exchange.day_trades_load),
-        ("broker_trades", brokers.broker_trades),
-        ("brokers", brokers.broker_master_build),
-        ("news", news.news_ingest),
-        ("material_prices", commodities.material_prices_store),
-    ]
+def _date_part(col: str = "date"):
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM-dd"), F.lit("none"))
+
+
+def upsert_by_date(table: PartitionedTable, changes: DataFrame, keys: list[str], staging: str,
+                   first_wins_order: list[str] | None = None) -> None:
+    """Merge ``changes`` into the date partitions they touch.
+
+    By default the change wins per key and stored columns the changes do not
+    supply are kept; with ``first_wins_order`` only keys not stored yet are
+    added, the first change per key by that order. ``keys`` must include the
+    date, so no key moves between partitions."""
+    if first_wins_order is None:
+        def resolve(old, new):
+            return keyed_upsert(old, new, keys)
+    else:
+        def resolve(old, new):
+            return append_new_keys(old, new, keys, first_wins_order)
+    table.merge(changes.withColumn(PART, _date_part()), resolve, staging)
 
 
 def full_load(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
     """Merge everything landed in ``folder`` into the stored tables under
     ``store_root`` and return the row count of each stored table.
 
-    Each step reads the newest committed version of its table, upserts (or,
-    for broker trades, appends new keys) and writes the result as a new
-    version, so readers never see a half-written table and running the load
-    again with the same input leaves every table as it was.
+    Running the load again with the same input leaves every table as it was.
     """
-    store = TableStore(spark, store_root)
-    for name, step in _loads():
+    from marketframe.plans import brokers, commodities, exchange, news
+
+    root = store_root.rstrip("/")
+
+    def staging(name: str) -> str:
+        return os.path.join(root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
+
+    def dated(name: str) -> PartitionedTable:
+        return PartitionedTable(spark, os.path.join(root, name), PART)
+
+    quotes = dated("daily_quotes")
+    for feed in ("listed", "otc"):
+        upsert_by_date(quotes, exchange.load_quotes(spark, folder, feed), exchange.QUOTE_KEYS, staging("daily_quotes"))
+    upsert_by_date(dated("shareholdings"), exchange.shareholding_load(spark, folder),
+                   ["stock_id", "date", "level"], staging("shareholdings"))
+    upsert_by_date(dated("day_trades"), exchange.day_trades_load(spark, folder), exchange.DAY_TRADE_KEYS,
+                   staging("day_trades"))
+    upsert_by_date(dated("broker_trades"), brokers.broker_trades(spark, folder), brokers.TRADE_KEYS,
+                   staging("broker_trades"), first_wins_order=["seq"])
+
+    store = TableStore(spark, os.path.join(root, "versioned"))
+    for name, step in (("brokers", brokers.broker_master_build), ("news", news.news_ingest),
+                       ("material_prices", commodities.material_prices_store)):
         store.replace(name, step(spark, folder, store.read(name)))
+
+    tables = [(name, dated(name).read()) for name in ("daily_quotes", "shareholdings", "day_trades", "broker_trades")]
+    tables += [(name, store.read(name)) for name in ("brokers", "news", "material_prices")]
     counts = None
-    for name in dict.fromkeys(name for name, _ in _loads()):
-        one = store.read(name).groupBy().count().select(F.lit(name).alias("table_name"),
-                                                        F.col("count").alias("rows"))
+    for name, df in tables:
+        one = df.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows"))
         counts = one if counts is None else counts.unionByName(one)
     return counts
 
