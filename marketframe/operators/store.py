@@ -113,23 +113,30 @@ class PartitionedTable:
         removed once the partitions are replaced. Returns the partitions
         rewritten.
         """
-        if parts is None:
-            # The partition values a batch touches are metadata-sized (a few
-            # dates or periods), so they are brought to the driver to prune the
-            # stored read to those partitions.
-            parts = [r[0] for r in changes.select(self.part_col).distinct().collect()]
-        touched = sorted(set(parts))
-        if not touched:
+        # The changes are read twice (partition list, then the merge); keeping
+        # them cached spares a second parse. A lost block is recomputed from
+        # the same input, so the cache never changes the result.
+        changes = changes.persist()
+        try:
+            if parts is None:
+                # The partition values a batch touches are metadata-sized (a
+                # few dates or periods), so they are brought to the driver to
+                # prune the stored read to those partitions.
+                parts = [r[0] for r in changes.select(self.part_col).distinct().collect()]
+            touched = sorted(set(parts))
+            if not touched:
+                return touched
+            if not self.exists():
+                changes.limit(0).write.mode("overwrite").parquet(self._schema_path())
+            old = self.read(touched).select(*changes.columns)
+            resolve(old, changes).write.mode("errorifexists").parquet(staging)
+            (self.spark.read.parquet(staging).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(self.part_col).parquet(self.path))
+            fs, hpath, _ = _fs(self.spark, staging)
+            fs.delete(hpath, True)
             return touched
-        if not self.exists():
-            changes.limit(0).write.mode("overwrite").parquet(self._schema_path())
-        old = self.read(touched).select(*changes.columns)
-        resolve(old, changes).write.mode("errorifexists").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(self.part_col).parquet(self.path))
-        fs, hpath, _ = _fs(self.spark, staging)
-        fs.delete(hpath, True)
-        return touched
+        finally:
+            changes.unpersist()
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
