@@ -128,7 +128,9 @@ class PartitionedTable:
                 return touched
             if not self.exists():
                 changes.limit(0).write.mode("overwrite").parquet(self._schema_path())
-            old = self.read(touched).select(*changes.columns)
+            # All stored columns are passed on, so a resolve that upserts keeps
+            # the columns the changes do not supply.
+            old = self.read(touched)
             resolve(old, changes).write.mode("errorifexists").parquet(staging)
             (self.spark.read.parquet(staging).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(self.part_col).parquet(self.path))
@@ -149,4 +151,4 @@ def last_per_key(keys: list[str], order: list, last: bool = True):
     """A merge that keeps one row per key of stored rows and changes together."""
     from marketframe.operators.upsert import pick_per_key
 
-    return lambda old, changes: pick_per_key(old.unionByName(changes), keys, order, last=last)
+    return lambda old, changes: pick_per_key(old.unionByName(changes, allowMissingColumns=True), keys, order, last=last)
