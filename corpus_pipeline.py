@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.llm import mixture, quality, sharding
+from marketframe.llm import contamination, mixture, ngram_join, quality, sharding
 from marketframe.llm.storage import stored
 from marketframe.sources.tables import read_table
 
@@ -19,6 +19,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.keep_good(docs, quality.quality_weights(spark, sf_dir))
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of near duplicates, linked directly or over others, keep the document with the smallest doc_id."""
+    return ngram_join.first_of_each_group(docs)
+
+
+def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold an item of the benchmark."""
+    return contamination.decontaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target weight; a document taken twice comes as two rows."""
     return mixture.mixed_documents(docs)
@@ -31,6 +41,8 @@ def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 STAGES = [
     ("quality classifier", keep_good_quality),
+    ("n-gram Jaccard join", keep_one_of_each_group),
+    ("benchmark decontamination", drop_test_items),
     ("mixing sources to target weights", mix_sources),
     ("sharding", shuffle_into_shards),
 ]

@@ -218,6 +218,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per component: the one with the smallest doc_id. Rows without a doc_id all stay."""
+    found = similar_documents(docs.select("doc_id", "text"))
+    others = stored(found.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+
+
 def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near duplicates among all documents: doc_id, n_shingles, n_links, component_id."""
     return similar_documents(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))

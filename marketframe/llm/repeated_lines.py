@@ -23,7 +23,8 @@ def line_windows(docs: DataFrame) -> DataFrame:
         return F.xxhash64(F.lit(seed), *[F.get("lines", i + k) for k in range(WIDTH)])
 
     hashes = F.transform(F.sequence(F.lit(0), F.size("lines") - WIDTH), lambda i: F.struct(window(i, 0).alias("a"), window(i, 1).alias("b")))
-    return lines.select("doc_id", F.posexplode(hashes).alias("at", "window")).select("doc_id", "at", "window.a", "window.b")
+    # The outer form, or Spark would test for empty arrays first and split the text again for every window.
+    return lines.select("doc_id", F.posexplode_outer(hashes).alias("at", "window")).select("doc_id", "at", "window.a", "window.b")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:

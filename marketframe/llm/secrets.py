@@ -65,7 +65,7 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings (trigram, doc_id) of the given trigrams."""
     held = F.filter(F.array(*[F.when(F.contains("folded", F.lit(t)), F.lit(t)) for t in trigrams]), lambda t: t.isNotNull())
-    return docs.select("doc_id", F.lower("text").alias("folded")).select("doc_id", F.explode(held).alias("trigram"))
+    return docs.select("doc_id", F.lower("text").alias("folded")).select("doc_id", F.explode_outer(held).alias("trigram"))
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame | None:

@@ -154,7 +154,7 @@ def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     for seed in range(3):  # near copies count once: they share the lowest hash of their long, and so rare, words
         lowest = F.array_min(F.transform(long_words, lambda w, seed=seed: F.xxhash64(w, F.lit(seed))))
         labelled = labelled.withColumn("copy", F.coalesce(lowest, F.xxhash64("text"))).dropDuplicates(["copy"])
-    terms = (labelled.select("label", F.explode(F.concat(F.filter(words, lambda w: F.length(w) >= 3), *stems)).alias("term"))
+    terms = (labelled.select("label", F.explode_outer(F.concat(F.filter(words, lambda w: F.length(w) >= 3), *stems)).alias("term"))
              .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
              .where((F.col("toxic") >= MIN_DOCUMENTS) & (F.col("toxic") >= 0.9 * F.col("n"))))
     return [r[0] for r in terms.orderBy(F.desc("toxic"), "term").limit(max_terms).select("term").collect()]
