@@ -29,7 +29,7 @@ def one_spaced(text: Column) -> Column:
 
 
 def sha256(text: Column) -> Column:
-    return F.sha2(text.cast("binary"), 256)
+    return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
 def follow_digests(spark: SparkSession, path: str, folder: str, digest=sha256) -> DataFrame:
@@ -69,21 +69,24 @@ def mark_copies(spark: SparkSession, path: str, folder: str | None = None, diges
     """
     groups = follow_digests(spark, path, folder or run_folder(spark, "digests"), digest)
     texts = spark.read.parquet(path).select("doc_id", one_spaced(F.col("text")).alias("text"))
-    known = stored(texts.select("doc_id", digest(F.col("text")).alias("digest"), sha256(F.col("text")).alias("text_sha256"))
-                   .join(groups, "digest").select("doc_id", "digest", "text_sha256", "group_size", F.col("kept.doc_id").alias("keep_id")), "copies")
+    known = stored(texts.select("doc_id", digest(F.col("text")).alias("digest"), sha256(F.col("text")).alias("sha"))
+                   .join(groups, "digest").select("doc_id", "digest", F.hex("sha").alias("sha"), "group_size", F.col("kept.doc_id").alias("keep_id")), "copies")
+    result = known.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower("sha").alias("text_sha256"))
 
-    # Full bytes of the copies against those of the document that stays.
-    repeated = known.where("group_size > 1").select("digest", "keep_id").distinct()
+    # Full bytes of the copies against those of the document that stays. The repeated digests are stored first: they are
+    # few beside the documents, and Spark then knows whether they fit a broadcast.
+    repeated = stored(known.where("group_size > 1").select("digest", "keep_id").distinct(), "repeated-digests")
     copies = texts.withColumn("digest", digest(F.col("text"))).join(repeated, "digest")
     stays = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("text").alias("stays"))
     shared = stored(copies.join(stays, "digest").where("text != stays").select("digest").distinct(), "shared-digests")
-    told_apart = (texts.withColumn("digest", digest(F.col("text"))).join(shared, "digest")
-                  .groupBy("digest", sha256(F.col("text")).alias("text_sha256"), "text").agg(F.min("doc_id").alias("own_id"), F.count("*").alias("own_size"))
-                  .drop("text"))
-    result = known.join(told_apart, ["digest", "text_sha256"], "left")
+    if shared.isEmpty():
+        return result
+    own = (texts.withColumn("digest", digest(F.col("text"))).join(shared, "digest").groupBy("text").agg(F.min("doc_id").alias("own_id"), F.count("*").alias("own_size"))
+           .select(F.lower(F.hex(sha256(F.col("text")))).alias("text_sha256"), "own_id", "own_size"))
     keep_id = F.when(F.col("own_size").isNull(), F.col("keep_id")).otherwise(F.col("own_id"))
-    return result.select("doc_id", keep_id.alias("keep_id"), F.coalesce("own_size", "group_size").alias("group_size"),
-                         F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
+    return result.join(own, "text_sha256", "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("own_size", "group_size").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
 def exact_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
