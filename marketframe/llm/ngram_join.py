@@ -201,7 +201,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in ("doc_id", "root", "copies", "tiles")] + [pa.array(sets, pa.binary())],
                                                  names=["doc_id", "root", "copies", "tiles", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed, "doc_id").dropDuplicates(["doc_id"])
+    # The blocks grow with the corpus, so they are never broadcast: the join runs alike at every size.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(placed.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     sets = texts.select("doc_id", "root", "copies", "tiles", "text").mapInArrow(gather, "doc_id long, root long, copies long, tiles int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
     pairs = F.transform(F.expr("sequence(0, tiles - 1)"), lambda t: F.struct(F.least(t, F.col("tile")).alias("a"), F.greatest(t, F.col("tile")).alias("b")))

@@ -74,7 +74,7 @@ class FuzzyLexicon:
         if key not in self.ids:
             self.ids[key] = len(self.states)
             whole = min(((e, self.ends[n][0]) for n, e in reached.items() if n in self.ends and e <= self.ends[n][1]), default=None)
-            begun = min(((0, self.opens[n][0]) for n, e in reached.items() if n in self.opens and e == 0), default=None)
+            begun = min(((self.opens[n][0], 0) for n, e in reached.items() if n in self.opens and e == 0), default=None)
             self.states.append((reached, whole, begun))
             self.steps.append({})
         return self.ids[key]
@@ -104,7 +104,7 @@ class FuzzyLexicon:
             state = step
             begun = self.states[state][2] or begun
         whole = self.states[state][1]
-        return (whole[1], whole[0]) if whole and (whole[0] == 0 or not begun) else begun and (begun[1], 0)
+        return (whole[1], whole[0]) if whole and (whole[0] == 0 or not begun) else begun
 
 
 def _quoted(words: list[str], at: int) -> bool:
