@@ -124,16 +124,23 @@ class PartitionedTable:
                 # prune the stored read to those partitions.
                 parts = [r[0] for r in changes.select(self.part_col).distinct().collect()]
             touched = sorted(set(parts))
-            if not touched:
-                return touched
             if not self.exists():
                 changes.limit(0).write.mode("overwrite").parquet(self._schema_path())
+            if not touched:
+                return touched
             # All stored columns are passed on, so a resolve that upserts keeps
             # the columns the changes do not supply.
             old = self.read(touched)
             resolve(old, changes).write.mode("errorifexists").parquet(staging)
-            (self.spark.read.parquet(staging).write.mode("overwrite")
+            merged = self.spark.read.parquet(staging)
+            (merged.hint("rebalance", self.part_col).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(self.part_col).parquet(self.path))
+            # The overwrite leaves partitions alone that receive no rows.
+            filled = {str(r[0]) for r in merged.select(self.part_col).distinct().collect()}
+            for part in touched:
+                own = f"{self.path}/{self.part_col}={part}"
+                if str(part) not in filled and fs_exists(self.spark, own):
+                    merged.drop(self.part_col).limit(0).write.mode("overwrite").parquet(own)
             fs, hpath, _ = _fs(self.spark, staging)
             fs.delete(hpath, True)
             return touched
@@ -141,6 +148,11 @@ class PartitionedTable:
             changes.unpersist()
 
 
+def fs_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete ``path``, a scratch folder the caller created in this same run."""
     fs, hpath, _ = _fs(spark, path)

@@ -8,6 +8,8 @@ reduced in every task before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,9 +67,12 @@ def keyed_upsert(target: DataFrame, changes: DataFrame, keys: list[str],
 def append_new_keys(target: DataFrame, batch: DataFrame, keys: list[str],
                     order: list[str | Column]) -> DataFrame:
     """Append the rows of ``batch`` whose key is not stored yet; the first row
-    per key (smallest ``order``) is the one appended, so the first write wins."""
+    per key (smallest ``order``) is the one appended, so the first write wins.
+    Null is a key value like any other."""
     first = pick_per_key(batch, keys, order, last=False, columns=[c for c in target.columns if c not in keys])
-    fresh = first.join(target.select(*keys), on=keys, how="left_anti")
+    stored = target.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
+    fresh = first.join(stored, same, "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
 

@@ -12,7 +12,6 @@ from marketframe.functions.dates import COMPACT, format_unpadded, parse_date, sh
 from marketframe.functions.names import name_parts, name_value, request_code, security_id_name
 from marketframe.functions.numbers import to_long
 from marketframe.functions.text import canonical_broker_name
-from marketframe.operators.joins import broadcast_if_small
 from marketframe.operators.upsert import append_new_keys, keyed_upsert, pick_per_key
 from marketframe.sources.pages import BROKER_FIELDS, OPTIONS_FIELDS, broker_layout, options_layout, select_step
 from marketframe.sources.tables import landed_pages, read_table
@@ -196,7 +195,7 @@ def branch_broker_match(spark: SparkSession, folder: str, brokers: DataFrame | N
     branches = branch_list_clean(spark, folder)
     brokers = brokers_from_list(spark, folder) if brokers is None else brokers
     # The broker side is one page's option list, small by construction and checked.
-    joined = branches.join(broadcast_if_small(brokers), branches.broker_part == brokers.broker_name, "left")
+    joined = branches.join(brokers, branches.broker_part == brokers.broker_name, "left")
     return joined.select("file_name", "line_no", "branch_code", "name", "broker_code", "broker_name",
                          F.col("broker_code").isNotNull().alias("matched"))
 
@@ -266,7 +265,7 @@ def pending_requests(spark: SparkSession, folder: str, from_date: str = "2023-01
                .select("broker_code", "branch_code", "kind", "request_code",
                        F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array())).alias("date")))
     # The calendar holds at most one row per day of the range.
-    trading = per_day.join(broadcast_if_small(days), "date", "left_semi")
+    trading = per_day.join(days, "date", "left_semi")
     stored = broker_trades(spark, folder).select("broker_code", "branch_code", "date").distinct()
     todo = trading.join(stored, ["broker_code", "branch_code", "date"], "left_anti")
     return todo.select("broker_code", "branch_code", "kind", "date", request_url(F.col("date")).alias("url"))

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from marketframe.functions.dates import SLASHED, parse_date
 from marketframe.functions.text import trim_ws
-from marketframe.operators.joins import broadcast_if_small
 from marketframe.operators.upsert import keyed_upsert, pick_per_key
 from marketframe.sources.pages import ARTICLE_FIELDS, article_layout, select_step
 from marketframe.sources.tables import landed_pages, read_table
@@ -65,9 +64,9 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY seq, pos) = 1
 
 def news_listing_pages(spark: SparkSession, folder: str) -> DataFrame:
     """For each listing response, the page URLs 1 to its last page."""
-    lp = F.col("j.items.last_page")
+    lp = F.col("j.items.last_page").try_cast("int")
     listing = _listings(spark, folder).filter(lp.isNotNull() & (lp >= 1))
-    pages = listing.select("page_id", "url", F.explode(F.sequence(F.lit(1), lp.cast("int"))).alias("n"))
+    pages = listing.select("page_id", "url", F.explode(F.sequence(F.lit(1), lp)).alias("n"))
     has_page = F.col("url").rlike(r"[?&]page=")
     page_url = F.when(has_page, F.regexp_replace(
         "url", r"([?&])page=[^&]*", F.concat(F.lit("$1page="), F.col("n").cast("string")))).otherwise(
@@ -204,12 +203,8 @@ def profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_names(names: DataFrame) -> DataFrame:
-    """The known company names as (tag, is_company), one row per name.
-
-    Broadcast when small, so a tag carried by a large share of all articles is
-    never gathered into one shuffle partition when tags are matched to names."""
-    return broadcast_if_small(names.select(F.col("name").alias("tag")).distinct()
-                              .withColumn("is_company", F.lit(True)))
+    """The known company names as (tag, is_company), one row per name."""
+    return names.select(F.col("name").alias("tag")).distinct().withColumn("is_company", F.lit(True))
 
 
 def classify_tags(news: DataFrame, names: DataFrame, companies: DataFrame | None = None) -> DataFrame:
@@ -245,11 +240,11 @@ def profile_updates(mentions: DataFrame, stored: DataFrame) -> DataFrame:
     """
     m = mentions.filter(~F.col("noise"))
     order = F.struct("date", "headline", "pos")
-    per_article = m.groupBy("headline", "date").agg(
+    per_article = m.groupBy("headline").agg(
         F.bool_or(F.col("kind") == "advisor").alias("has_advisor"))
     companies = (m.filter(F.col("kind") == "company").groupBy("headline", F.col("tag").alias("name"))
                  .agg(F.min("pos").alias("cpos")))
-    others = m.filter(F.col("kind") != "company").join(per_article, ["headline", "date"])
+    others = m.filter(F.col("kind") != "company").join(per_article, "headline")
     linked = companies.join(others, "headline")
 
     topics = (linked.filter(~F.col("has_advisor") & (F.col("kind") == "topic"))

@@ -159,7 +159,7 @@ def statement_rows(classified: DataFrame) -> DataFrame:
             r["row_no"].alias("row_no"), code.alias("code"), heading.alias("heading"),
             F.lower(trim_ws(r["en_raw"])).alias("subject_en"), trim_ws(r["zh_raw"]).alias("subject_zh"),
             trim_ws(r["amt_raw"]).alias("amount_raw"),
-            F.coalesce(nx["code_raw"] == "", F.lit(False)).alias("next_code_empty"),
+            F.coalesce(trim_ws(nx["code_raw"]) == "", F.lit(False)).alias("next_code_empty"),
             F.coalesce(F.instr(nx["en_raw"], IDEOGRAPHIC_SPACE) > 0, F.lit(False)).alias("next_en_indented"))
 
     with_rows = known.select("member_name", "statement", rows.alias("__rows"), body_idx.alias("__idx"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +45,10 @@ def _members(content: bytes):
             pos += 1
 
 
+# What a cut-off, damaged or encrypted archive raises while it is read.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError, TypeError)
+
+
 def expand_archives(archives: DataFrame) -> DataFrame:
     """One row per file member of every readable archive, with its base name
     (the part after the last ``/``), position and uncompressed bytes."""
@@ -60,7 +65,7 @@ def expand_archives(archives: DataFrame) -> DataFrame:
                         rows.append({"archive_id": data["archive_id"][i], "archive_path": data["path"][i],
                                      "landed_at": data["landed_at"][i], "pos": pos, "member_path": path,
                                      "member_name": path.rsplit("/", 1)[-1], "size": len(body), "content": body})
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError, TypeError):
+                except UNREADABLE:
                     rows = []
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -81,7 +86,7 @@ def unreadable_archives(archives: DataFrame) -> DataFrame:
                 try:
                     for _ in _members(content):
                         pass
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError, TypeError) as exc:
+                except UNREADABLE as exc:
                     rows.append({"archive_id": data["archive_id"][i], "archive_path": data["path"][i],
                                  "error": f"{type(exc).__name__}: {exc}"})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)

@@ -158,7 +158,12 @@ class _TreeBuilder(HTMLParser):
             self.current = node.parent
 
     def handle_data(self, data):
-        self.current.children.append(data)
+        # The parser hands over text in pieces, broken at a bare "<"; they are one text node.
+        siblings = self.current.children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
 
 
 def parse_html(text: str) -> Node:
