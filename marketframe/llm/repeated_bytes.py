@@ -29,6 +29,8 @@ LENGTH, GRAM = 50, 24
 BLOCK = 1 << 19
 GROUP_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
+# Anchors keep 48 bits of their hash: two that fall together only cost some work, and all of them are shuffled.
+ANCHOR_BITS = np.uint64((1 << 48) - 1)
 _UP, _DOWN = _powers(BASE, BLOCK + LENGTH), _powers(pow(BASE, -1, 1 << 64), BLOCK + LENGTH)
 
 
@@ -45,7 +47,7 @@ def anchors(data: np.ndarray) -> np.ndarray:
             lowest = np.minimum(lowest[:-step], lowest[step:])
             width += step
         out.append(lowest)
-    return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
+    return (np.concatenate(out) & ANCHOR_BITS).view(np.int64) if out else np.zeros(0, np.int64)
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,20 +163,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                                                  names=["doc_id", "start", "anchor", "stretch"])
 
     listed = texts.mapInArrow(list_anchors, "anchor long, doc_id long")
-    shared = listed.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("anchor")
+    shared = listed.groupBy("anchor").count().where("count > 1").select("anchor")  # a document lists an anchor once
     wanted = stored(listed.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared-anchors")
     stretches = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "anchors")
                        .mapInArrow(cut_stretches, "doc_id long, start long, anchor long, stretch binary"), "stretches")
-    distinct = stored(stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("owner")), "distinct-stretches")
+    # From here on a digest stands for a stretch, so that its bytes aren't shuffled again.
+    key = F.unhex(F.md5("stretch")).alias("key")
+    distinct = stored(stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                      .select("*", key), "distinct-stretches")
     groups = max(1, math.ceil((distinct.agg(F.sum(F.length("stretch"))).first()[0] or 0) / GROUP_BYTES))
 
     def judge(group: pa.Table) -> pa.Table:
-        found = first_owners(group.column("stretch").to_pylist(), group.column("owner").to_numpy())
-        return pa.table({"stretch": group.column("stretch"), "firsts": pa.array(found, pa.list_(pa.int64()))})
+        owners = group.column("owner").to_numpy()
+        found = first_owners(group.column("stretch").to_pylist(), owners)
+        # A stretch of one document, whose strings all stand there first, takes nothing away.
+        used = np.flatnonzero((group.column("last").to_numpy() > owners) | (np.array([f.min() for f in found]) < owners))
+        return pa.table({"key": group.column("key").take(pa.array(used)), "firsts": pa.array([found[k] for k in used], pa.list_(pa.int64()))})
 
-    judged = distinct.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(judge, "stretch binary, firsts array<long>")
+    judged = distinct.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(judge, "key binary, firsts array<long>")
     later = F.transform("firsts", lambda first: first < F.col("doc_id"))
-    hits = (stretches.join(judged, "stretch").withColumn("later", later).where(F.array_contains("later", True))
+    hits = (stretches.select("doc_id", "start", key).join(judged, "key").withColumn("later", later).where(F.array_contains("later", True))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("hits")))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,5 +14,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     its choice of joins.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
