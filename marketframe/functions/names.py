@@ -16,7 +16,7 @@ def name_value(parts: Column, key: str) -> Column:
     and the last duplicate key wins."""
     matching = F.filter(parts, lambda p: F.substring_index(p, "-", 1) == F.lit(key))
     last = F.try_element_at(matching, F.lit(-1))
-    return F.substring(last, len(key) + 2, 1 << 20)
+    return F.substr(last, F.lit(len(key) + 2))
 
 
 def write_name(pairs: list[tuple[str, Column]], suffix: Column) -> Column:

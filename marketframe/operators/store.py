@@ -101,6 +101,13 @@ class PartitionedTable:
             df = df.filter(F.col(self.part_col).isin(*parts))
         return df
 
+    def clear(self, part: str) -> None:
+        """Remove every row of one partition. One that holds none is left as it is."""
+        own = f"{self.path}/{self.part_col}={part}"
+        if fs_exists(self.spark, own):
+            self.spark.read.schema(self._schema()).parquet(self._schema_path()).drop(self.part_col).limit(0) \
+                .write.mode("overwrite").parquet(own)
+
     def merge(self, changes: DataFrame, resolve, staging: str, parts: list[str] | None = None) -> list[str]:
         """Replace the partitions ``changes`` touch with ``resolve(old, changes)``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import COMPACT, format_unpadded, parse_date, shift_days
@@ -87,6 +87,15 @@ def broker_trades_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return broker_trades(spark, folder).select(*TRADE_COLUMNS)
 
 
+def broker_trades_extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All trade rows of every broker page with their place on it (table and
+    row, counted from 0), so that a single page can be checked and reprocessed."""
+    rows = trade_rows(parse_broker_pages(landed_pages(spark, folder, "broker")))
+    # The trade tables follow one other table, and their data follows two header rows.
+    return rows.select("page_id", (F.col("table_no") + 1).alias("table_no"), (F.col("row_no") + 2).alias("row_no"),
+                       "seq", *TRADE_COLUMNS)
+
+
 def broker_page_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every landed broker page: ``skipped`` (failed fetch),
     ``problem`` (undecodable, or no main table or date block) or ``completed``,
@@ -146,6 +155,25 @@ def broker_flows_with_quotes(spark: SparkSession, folder: str) -> DataFrame:
                     "close", "trade_volume"))
 
 
+def positions_of(flows: DataFrame) -> DataFrame:
+    """Net flow, running position and rank among the day's buyers for each
+    branch, stock and date of ``flows``; an ``AS`` before a stock id is dropped."""
+    net = (flows.filter(F.col("stock_id").isNotNull())
+           .withColumn("stock_id", F.regexp_replace("stock_id", "^AS", ""))
+           .groupBy("broker_code", "branch_code", "stock_id", "date")
+           .agg(F.sum(F.col("buy_volume") - F.col("sell_volume")).alias("net_volume"),
+                F.sum(F.col("buy_amount") - F.col("sell_amount")).alias("net_amount")))
+    so_far = Window.partitionBy("broker_code", "branch_code", "stock_id").orderBy("date")
+    buyers = Window.partitionBy("stock_id", "date").orderBy(F.desc("net_volume"))
+    return net.select("*", F.sum("net_volume").over(so_far).alias("position"),
+                      F.sum("net_amount").over(so_far).alias("paid"), F.rank().over(buyers).alias("buyer_rank"))
+
+
+def branch_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The position each broker branch has built up in each stock by each date."""
+    return positions_of(broker_flows(spark, folder))
+
+
 # --------------------------------------------------------------------------
 # Broker master
 # --------------------------------------------------------------------------

@@ -4,6 +4,7 @@ bands and day-trade figures, merged into keyed stored tables."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from marketframe.functions.dates import COMPACT, parse_date, url_param
 from marketframe.functions.numbers import grouped_integer, to_decimal, to_decimal_or_zero, to_long
 from marketframe.functions.text import remove_ws, trim_ws
-from marketframe.operators.upsert import delete_where_date, keyed_upsert, pick_per_key
+from marketframe.operators.store import PartitionedTable
+from marketframe.operators.upsert import keyed_upsert, pick_per_key
+from marketframe.plans.loads import PART, upsert_by_date
+from marketframe.session import run_folder
 from marketframe.sources.pages import TABLES_FIELDS, select_step, tables_layout
 from marketframe.sources.tables import landed_pages, read_table
 
@@ -166,9 +170,12 @@ def symbol_date_lookup(spark: SparkSession, folder: str, stock_id: str = "0050",
 
 
 def delete_by_date(spark: SparkSession, folder: str, day: str | dt.date = "2023-01-03") -> DataFrame:
-    """The stored quotes with every row of ``day`` removed."""
-    return delete_where_date(daily_quotes(spark, folder), "date", day).select(
-        "stock_id", "date", "close", "trade_volume")
+    """The quotes stored by date, after the partition of ``day`` is emptied."""
+    root = run_folder(spark, "quotes-without-a-day")
+    table = PartitionedTable(spark, os.path.join(root, "daily_quotes"), PART)
+    upsert_by_date(table, daily_quotes(spark, folder), QUOTE_KEYS, os.path.join(root, "staging"))
+    table.clear(str(day))
+    return table.read().select("stock_id", "date", "close", "trade_volume")
 
 
 # --------------------------------------------------------------------------

@@ -59,8 +59,7 @@ def full_load(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
         return PartitionedTable(spark, os.path.join(root, name), PART)
 
     quotes = dated("daily_quotes")
-    for feed in ("listed", "otc"):
-        upsert_by_date(quotes, exchange.load_quotes(spark, folder, feed), exchange.QUOTE_KEYS, staging("daily_quotes"))
+    upsert_by_date(quotes, exchange.daily_quotes(spark, folder), exchange.QUOTE_KEYS, staging("daily_quotes"))
     upsert_by_date(dated("shareholdings"), exchange.shareholding_load(spark, folder),
                    ["stock_id", "date", "level"], staging("shareholdings"))
     upsert_by_date(dated("day_trades"), exchange.day_trades_load(spark, folder), exchange.DAY_TRADE_KEYS,

@@ -23,11 +23,15 @@ from marketframe.operators.store import PartitionedTable, last_per_key, remove_o
 from marketframe.operators.upsert import pick_per_key
 
 
-def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch: int = 1) -> None:
-    """Drain ``landing`` into ``handle(batch_df, batch_id)``; resumes from the checkpoint."""
+def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch: int | None = None) -> None:
+    """Drain ``landing`` into ``handle(batch_df, batch_id)``; resumes from the checkpoint.
+
+    A batch takes all files that have landed, or at most ``files_per_batch``."""
     schema = spark.read.parquet(landing).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
@@ -62,7 +66,7 @@ def _staging(state: str, name: str, epoch: int) -> str:
     return os.path.join(state, "staging", f"{name}-{epoch}-{uuid.uuid4().hex[:12]}")
 
 
-def quote_feed_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def quote_feed_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the stored daily quotes current as quote feed files land.
 
     The stored quotes are partitioned by date. Each batch's lines are cleaned
@@ -91,7 +95,7 @@ def quote_feed_stream(spark: SparkSession, landing: str, state: str, files_per_b
 TRADE_STORE, PAGE_LEDGER = "broker_trades", "broker_page_ledger"
 
 
-def broker_pages_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def broker_pages_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingest broker pages as they land, each page once.
 
     Stored trades are partitioned by date, and each batch is merged into the
@@ -156,7 +160,7 @@ def _period_part(col: str = "member_name"):
     return F.when(period != "", period).otherwise(F.lit("none"))
 
 
-def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Process filing archives as they land, each once.
 
     Members, statement items and the ledger are partitioned by the period in
@@ -226,7 +230,7 @@ def _bucket(col: str):
 
 
 def company_profile_stream(spark: SparkSession, landing: str, state: str, base_profiles: DataFrame,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Keep company profiles current as articles land.
 
     Articles are stored one per headline (latest fetch wins) in hash buckets
