@@ -30,13 +30,13 @@ FEED_COLUMNS = ["feed", "file_name", "feed_date", "landed_at", "line_no", "stock
 # Daily quotes
 # --------------------------------------------------------------------------
 
-def clean_quote_lines(feed: DataFrame) -> DataFrame:
+def clean_quote_lines(feed: DataFrame, keep: tuple[str, ...] = ("landed_at", "line_no", "file_name")) -> DataFrame:
     """Typed quote rows from raw feed lines, before winners per key.
 
     Footer and blank lines (ids that are not 4 to 6 ASCII letters or digits)
     are dropped and the date is stamped from the feed date. ``high`` and
     ``change`` fall back to 0 when they are not numbers; the other prices and
-    the counts become null.
+    the counts become null. ``keep`` names columns passed on as they are.
     """
     sid = remove_ws(F.col("stock_code"))
     return feed.filter(sid.rlike(r"^[A-Za-z0-9]{4,6}$")).select(
@@ -51,7 +51,7 @@ def clean_quote_lines(feed: DataFrame) -> DataFrame:
         to_long(F.col("trade_volume")).alias("trade_volume"),
         to_long(F.col("transactions")).alias("transactions"),
         to_long(F.col("trade_value")).alias("trade_value"),
-        "landed_at", "line_no", "file_name",
+        *keep,
     )
 
 

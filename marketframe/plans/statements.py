@@ -53,6 +53,12 @@ def zip_problems(spark: SparkSession, folder: str) -> DataFrame:
     return unreadable_archives(archives(spark, folder))
 
 
+def has_period(member_name: Column) -> Column:
+    """Whether a file name ends in a stock and a period, as in ``...-2330-2023Q3.html``."""
+    parts = F.split(F.regexp_replace(member_name, r"\.html$", ""), "-", -1)
+    return (F.size(parts) >= 2) & F.try_element_at(parts, F.lit(-1)).rlike(r"^[0-9]{4}Q[1-4]$")
+
+
 def filing_keys_of(members: DataFrame) -> DataFrame:
     """Stock, year, quarter and label date of each ``.html`` member from its name."""
     html = members.filter(F.col("member_name").endswith(".html"))
@@ -60,7 +66,7 @@ def filing_keys_of(members: DataFrame) -> DataFrame:
     parts = F.split(stem, "-", -1)
     last = F.try_element_at(parts, F.lit(-1))
     n = F.size(parts)
-    valid = (n >= 2) & last.rlike(r"^[0-9]{4}Q[1-4]$")
+    valid = has_period(F.col("member_name"))
     year = F.when(valid, F.substring(last, 1, 4).cast("int"))
     quarter = F.when(valid, F.substring(last, 5, 2))
     return html.select(
@@ -319,6 +325,44 @@ def ledger_of(keys: DataFrame, parsed: DataFrame, classified: DataFrame, items:
                        .cast("bigint").alias("items"))
 
 
+def problems_of(archive_rows: DataFrame) -> DataFrame:
+    """Unreadable archives, and members with a bad name, encoding, title or number of tables.
+
+    ``archive_rows`` carries ``inbox``, the table each archive came in. Every member is parsed once, and all its
+    problems are read off that one row.
+    """
+    inboxes = archive_rows.select("archive_id", "inbox").distinct()
+    archives_gone = unreadable_archives(archive_rows).select(
+        "archive_id", "archive_path", F.lit(None).cast("string").alias("member_name"), F.lit("unreadable_archive").alias("problem"),
+        F.lit(None).cast("int").alias("table_no"), F.lit(None).cast("string").alias("title"))
+    html = expand_archives(archive_rows).filter(F.col("member_name").endswith(".html"))
+    members = pick_per_key(html, ["member_name"], ["landed_at", "archive_id", "pos"], columns=["archive_id", "archive_path", "content"])
+    parsed = select_step(members, statement_layout, STATEMENT_FIELDS, keep=["member_name", "archive_id", "archive_path"],
+                         body_col="content", spread=False)
+
+    def problem(name: str, table_no=None, title=None) -> Column:
+        return F.struct(F.lit(name).alias("problem"), F.lit(table_no).cast("int").alias("table_no"), F.lit(title).cast("string").alias("title"))
+
+    def of_table(number: Column) -> Column:
+        title = _title_of(F.get("tables", number))
+        known = F.coalesce(title.isin(*[t for t, _ in STATEMENT_TITLES]), F.lit(False))
+        return (F.when(number >= F.size("tables"), problem("missing_table", number))
+                .when(~known, problem("bad_title", number, title)))
+
+    found = F.concat(F.array(F.when(~has_period(F.col("member_name")), problem("bad_name")), F.when(~F.col("parsed"), problem("undecodable"))),
+                     F.when(F.col("parsed"), F.array(*[of_table(F.lit(n)) for n in range(3)])).otherwise(F.array()))
+    listed = parsed.select("archive_id", "archive_path", "member_name", F.explode(F.filter(found, lambda p: p.isNotNull())).alias("p"))
+    return (listed.select("archive_id", "archive_path", "member_name", "p.*").unionByName(archives_gone).join(inboxes, "archive_id")
+            .select("inbox", "archive_id", "archive_path", "member_name", "problem", "table_no", "title"))
+
+
+def filing_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything to fetch again among the filing archives and those sent again."""
+    rows = [read_table(spark, folder, name, ["archive_id", "path", "landed_at", "content"]).withColumn("inbox", F.lit(name))
+            for name in ("filing_archives", "filing_resends")]
+    return problems_of(rows[0].unionByName(rows[1]))
+
+
 def filing_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Completed or problem, with the reason and item count, per filing file."""
     members = zip_expand_members(archives(spark, folder))
