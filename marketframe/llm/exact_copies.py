@@ -4,7 +4,7 @@ Arriving files of documents are reduced to digests. The stream keeps, for every
 came, the smallest doc_id that has it and where that document lies. The state is on disk (RocksDB) and is checkpointed
 to the shared folder, so a restart resumes from it and new files cost only their own rows.
 
-A hit is checked on the full bytes: each copy is compared with the text that stays. Texts that share a digest without
+A hit is checked on the full bytes: the whole texts behind each digest are compared. Texts that share a digest without
 being equal are told apart by the texts themselves.
 """
 
@@ -73,12 +73,9 @@ def mark_copies(spark: SparkSession, path: str, folder: str | None = None, diges
                    .join(groups, "digest").select("doc_id", "digest", F.hex("sha").alias("sha"), "group_size", F.col("kept.doc_id").alias("keep_id")), "copies")
     result = known.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower("sha").alias("text_sha256"))
 
-    # Full bytes of the copies against those of the document that stays. The repeated digests are stored first: they are
-    # few beside the documents, and Spark then knows whether they fit a broadcast.
-    repeated = stored(known.where("group_size > 1").select("digest", "keep_id").distinct(), "repeated-digests")
-    copies = texts.withColumn("digest", digest(F.col("text"))).join(repeated, "digest")
-    stays = copies.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("text").alias("stays"))
-    shared = stored(copies.join(stays, "digest").where("text != stays").select("digest").distinct(), "shared-digests")
+    # Full bytes: no digest may stand for two texts. Copies merge in each task before the shuffle, however large their group.
+    shared = stored(texts.select(digest(F.col("text")).alias("digest"), "text").distinct()
+                    .groupBy("digest").count().where("count > 1").select("digest"), "shared-digests")
     if shared.isEmpty():
         return result
     own = (texts.withColumn("digest", digest(F.col("text"))).join(shared, "digest").groupBy("text").agg(F.min("doc_id").alias("own_id"), F.count("*").alias("own_size"))
