@@ -19,8 +19,11 @@ from marketframe.llm.storage import stored
 from marketframe.session import run_folder
 from marketframe.sources.tables import table_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk. Each partition has a store of its own, so none may reserve space ahead of its needs.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def one_spaced(text: Column) -> Column:
@@ -48,14 +51,16 @@ def follow_digests(spark: SparkSession, path: str, folder: str, digest=sha256) -
     def keep(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(changes, f"batch={number}"))
 
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (digests.writeStream.outputMode("update").foreachBatch(keep).trigger(availableNow=True)
                  .option("checkpointLocation", os.path.join(folder, "progress")).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
     # A digest's rows of several batches: counts only grow and the smallest id only falls.
     rows = spark.read.schema(digests.schema).parquet(changes)
     return rows.groupBy("digest").agg(F.max("group_size").alias("group_size"), F.min("kept").alias("kept"))
