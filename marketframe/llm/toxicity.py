@@ -25,6 +25,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TERMS = 5_000
 MIN_DOCUMENTS = 5
 STEM_LENGTHS = (4, 5, 6, 7)
+NEAR_COPY = 0.8
 MEMO_WORDS = 200_000
 WINDOW = 6
 QUOTED_WEIGHT = 0.25
@@ -143,6 +144,23 @@ class Matcher:
         return out
 
 
+def without_near_copies(labelled: DataFrame) -> DataFrame:
+    """``labelled`` (order, text, label) less each row that shares ``NEAR_COPY`` of all distinct words with a row of its
+    label that stays. Rows are compared where the lowest hashes of their words agree; the first in order stays."""
+    words = F.array_distinct(F.split(F.lower("text"), r"\s+"))
+    seeds = range(3)
+    rows = labelled.groupBy("label", "text").agg(F.min("order").alias("order")).withColumn("words", words)
+    for seed in seeds:
+        lowest = F.array_min(F.transform("words", lambda w: F.xxhash64(w, F.lit(seed))))
+        rows = rows.withColumn(f"lowest{seed}", F.coalesce(lowest, F.lit(0)))
+    rows = stored(rows, "toxicity-texts")
+    keys = ["label", *[f"lowest{seed}" for seed in seeds]]
+    firsts = rows.groupBy(keys).agg(F.min(F.struct("order", "text", "words")).alias("first"))
+    shared = F.size(F.array_intersect("words", "first.words")) / F.size(F.array_union("words", "first.words"))
+    is_first = (F.col("order") == F.col("first.order")) & F.col("text").eqNullSafe(F.col("first.text"))
+    return rows.join(firsts, keys).where(is_first | (shared < NEAR_COPY)).select("order", "text", "label")
+
+
 def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     """Words and beginnings of words that stand in at least ``MIN_DOCUMENTS`` different toxic texts, nine times in ten
     in toxic ones; the most frequent ``max_terms`` of them. Copies of a text are no more evidence than the text."""
@@ -150,10 +168,7 @@ def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     words = F.array_distinct(F.split(text, r"\s+"))
     stems = [F.array_distinct(F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))))
              for n in STEM_LENGTHS]
-    long_words = F.filter(words, lambda w: F.length(w) >= 8)
-    for seed in range(3):  # near copies count once: they share the lowest hash of their long, and so rare, words
-        lowest = F.array_min(F.transform(long_words, lambda w, seed=seed: F.xxhash64(w, F.lit(seed))))
-        labelled = labelled.withColumn("copy", F.coalesce(lowest, F.xxhash64("text"))).dropDuplicates(["copy"])
+    labelled = without_near_copies(labelled)
     terms = (labelled.select("label", F.explode_outer(F.concat(F.filter(words, lambda w: F.length(w) >= 3), *stems)).alias("term"))
              .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
              .where((F.col("toxic") >= MIN_DOCUMENTS) & (F.col("toxic") >= 0.9 * F.col("n"))))
