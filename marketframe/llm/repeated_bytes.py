@@ -6,7 +6,9 @@ have equal anchors, wherever they stand, and neighbouring strings mostly share t
 1. Anchors that only one document has are dropped, and with them nearly all text that isn't repeated.
 2. The stretches of text under the other anchors are cut out, and equal stretches are merged.
 3. The stretches of a group of anchors are put in one suffix array. Neighbours in it that share 50 bytes are the same
-   string, and the smallest doc_id among them is where the string first stands.
+   string, and the smallest doc_id among them is where the string first stands. Where a common passage begins or ends, the
+   stretches run on into each document's own text, so one anchor can have too many for a task. Their strings are dealt out
+   one by one instead.
 4. Each document loses the bytes covered by strings that first stand in a smaller one.
 """
 
@@ -124,6 +126,19 @@ def first_owners(stretches: list[bytes], owners: np.ndarray) -> list[np.ndarray]
     return [first[a:a + n - LENGTH + 1] for a, n in zip(starts, sizes)]
 
 
+def first_owners_by_string(distinct: DataFrame) -> DataFrame:
+    """What ``first_owners`` finds, for stretches (key, stretch, owner, last) of anchors of any size: key, firsts.
+
+    The strings are dealt out by their own bytes, after each task has merged its equal ones."""
+    # The places are taken apart before the strings are cut, so that a long stretch never stands in memory string by string.
+    strings = (distinct.select("key", "stretch", "owner", "last", F.explode(F.sequence(F.lit(0), F.length("stretch") - LENGTH)).alias("place"))
+               .select("key", "owner", "last", "place", F.substring("stretch", F.col("place") + 1, F.lit(LENGTH)).alias("string")))
+    firsts = strings.groupBy("string").agg(F.min("owner").alias("first"))
+    found = (strings.join(firsts, "string").groupBy("key", "owner", "last")
+             .agg(F.array_sort(F.collect_list(F.struct("place", "first"))).alias("found")).withColumn("firsts", F.col("found.first")))
+    return found.where((F.col("last") > F.col("owner")) | (F.array_min("firsts") < F.col("owner"))).select("key", "firsts")
+
+
 def _bytes(text: pa.Scalar) -> bytes:
     return (text.as_py() or "").encode()
 
@@ -171,7 +186,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     key = F.unhex(F.md5("stretch")).alias("key")
     distinct = stored(stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                       .select("*", key), "distinct-stretches")
-    groups = max(1, math.ceil((distinct.agg(F.sum(F.length("stretch"))).first()[0] or 0) / GROUP_BYTES))
+    sizes = stored(distinct.groupBy("anchor").agg(F.sum(F.length("stretch")).alias("size")), "anchor-sizes")
+    large = sizes.where(F.col("size") > GROUP_BYTES).select("anchor")
+    small = distinct.join(F.broadcast(large), "anchor", "left_anti")
+    groups = max(1, math.ceil((sizes.where(F.col("size") <= GROUP_BYTES).agg(F.sum("size")).first()[0] or 0) / GROUP_BYTES))
 
     def judge(group: pa.Table) -> pa.Table:
         owners = group.column("owner").to_numpy()
@@ -180,7 +198,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         used = np.flatnonzero((group.column("last").to_numpy() > owners) | (np.array([f.min() for f in found]) < owners))
         return pa.table({"key": group.column("key").take(pa.array(used)), "firsts": pa.array([found[k] for k in used], pa.list_(pa.int64()))})
 
-    judged = distinct.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(judge, "key binary, firsts array<long>")
+    judged = small.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(judge, "key binary, firsts array<long>")
+    if not large.isEmpty():
+        judged = judged.unionByName(first_owners_by_string(distinct.join(F.broadcast(large), "anchor", "left_semi")))
     later = F.transform("firsts", lambda first: first < F.col("doc_id"))
     hits = (stretches.select("doc_id", "start", key).join(judged, "key").withColumn("later", later).where(F.array_contains("later", True))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("hits")))
