@@ -2,7 +2,7 @@
 
 Single lines repeat for good reasons, runs of lines rarely do. Every run of three lines is hashed; of a run that stands
 at several places, only the first (by document, then line) stays. Later ones overlap, so their lines are merged into
-spans that are cut out together.
+spans that are cut out together. A text of one or two lines is a single run, so it goes when an earlier text is the same.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ WIDTH = 3
 
 def line_windows(docs: DataFrame) -> DataFrame:
     """doc_id, at (number of the window's first line, from 0) and a 128-bit hash (a, b) of every window."""
-    lines = docs.where("text is not null and doc_id is not null").select("doc_id", F.split("text", "\n").alias("lines")).where(F.size("lines") >= WIDTH)
+    lines = docs.where("text is not null and doc_id is not null").select("doc_id", F.split("text", "\n").alias("lines"))
 
-    def window(i, seed):
+    def window(i, seed):  # lines past the end are null, and don't count
         return F.xxhash64(F.lit(seed), *[F.get("lines", i + k) for k in range(WIDTH)])
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size("lines") - WIDTH), lambda i: F.struct(window(i, 0).alias("a"), window(i, 1).alias("b")))
+    hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size("lines") - WIDTH, F.lit(0))), lambda i: F.struct(window(i, 0).alias("a"), window(i, 1).alias("b")))
     # The outer form, or Spark would test for empty arrays first and split the text again for every window.
     return lines.select("doc_id", F.posexplode_outer(hashes).alias("at", "window")).select("doc_id", "at", "window.a", "window.b")
 
@@ -39,14 +39,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines of repeated windows, with n_lines (before) and n_removed.
 
-    Every removed line still stands at an earlier place. Texts of fewer than three lines stay as they are; a null text
-    stays null and has no lines. Rows with equal doc_id count as one document; rows without one stay as they are.
+    Every removed line still stands at an earlier place. Texts of fewer than three lines lose all of them or none; a
+    null text stays null and has no lines. Rows with equal doc_id count as one document; rows without one stay as they are.
     """
     later = repeated_windows(docs)
     cut = docs.drop("n_lines", "n_removed").join(later, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     # The windows of a span overlap or touch. A span begins where no window does so before, and ends where none follows.
     begins = F.filter("later", lambda at, k: (k == 0) | (at > F.get("later", k - 1) + WIDTH))
-    ends = F.transform(F.filter("later", lambda at, k: (k == F.size("later") - 1) | (F.get("later", k + 1) > at + WIDTH)), lambda at: at + WIDTH)
+    ends = F.transform(F.filter("later", lambda at, k: (k == F.size("later") - 1) | (F.get("later", k + 1) > at + WIDTH)), lambda at: F.least(at + WIDTH, F.size("lines")))
     cut = cut.withColumn("begins", F.concat(begins, F.array(F.size("lines")))).withColumn("ends", F.concat(F.array(F.lit(0)), ends))
     kept = F.flatten(F.zip_with("ends", "begins", lambda a, b: F.slice("lines", a + 1, b - a)))
     cut = cut.withColumn("kept", F.when(F.col("later").isNotNull(), kept).otherwise(F.col("lines")))
