@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.storage import stored
+from marketframe.llm.storage import packed, stored, unpacked
 from marketframe.sources.tables import read_table
 
 WEIGHTS = (3, 1, 2)
@@ -89,8 +89,9 @@ def sizes(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with the columns of ``docs``."""
-    taken = with_repeats(docs, sizes(docs), **options)
-    return taken.where("times_taken > 0").withColumn("copy", F.explode(F.expr("sequence(1, times_taken)"))).select(docs.columns)
+    used = ("doc_id", "source")
+    taken = with_repeats(packed(docs, *used), sizes(docs), **options)
+    return unpacked(taken.where("times_taken > 0").withColumn("copy", F.explode(F.expr("sequence(1, times_taken)"))), docs, used)
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

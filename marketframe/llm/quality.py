@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.storage import packed, unpacked
 from marketframe.llm.words import shape_hashes, text_slices, word_hashes
 from marketframe.session import ensure_importable
 from marketframe.sources.tables import read_table
@@ -75,7 +76,7 @@ SCALE = 10.0
 
 
 def train(labelled: DataFrame, bits: int = SLOTS_BITS, passes: int = 3) -> np.ndarray:
-    """Weights learned from rows of ``order`` (any sortable value that fixes the order), ``text`` and ``label``.
+    """Weights learned from rows of ``order`` (any sortable value that fixes the order), ``text`` and ``label``; all 0 without rows.
 
     Updates depend on their order, so one task makes them all; the caller bounds the number of rows.
     """
@@ -95,7 +96,8 @@ def train(labelled: DataFrame, bits: int = SLOTS_BITS, passes: int = 3) -> np.nd
 
     rows = labelled.select("order", "text", F.col("label").cast("int").alias("label"))
     ordered = rows.repartition(1).sortWithinPartitions("order", "text", "label")
-    return np.frombuffer(ordered.mapInArrow(fit, "weights binary").first()[0], np.float32)
+    fitted = ordered.mapInArrow(fit, "weights binary").first()
+    return np.frombuffer(fitted[0], np.float32) if fitted else np.zeros((1 << bits) + 1, np.float32)
 
 
 def score(docs: DataFrame, weights: np.ndarray, bits: int = SLOTS_BITS) -> DataFrame:
@@ -138,8 +140,8 @@ def quality_weights(spark: SparkSession, sf_dir: str, max_training_rows: int = M
 
 def keep_good(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """The rows of ``docs`` that score 0.5 or more, with all their columns."""
-    rated = score(docs.withColumn("__text", F.col("text")), weights)
-    return rated.where("score >= 0.5").withColumnRenamed("__text", "text").select(docs.columns)
+    rated = score(packed(docs, "text").withColumn("whole", F.col("text")), weights)
+    return unpacked(rated.where("score >= 0.5").withColumnRenamed("whole", "text"), docs, ("text",))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

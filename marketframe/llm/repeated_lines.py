@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.storage import packed, unpacked
 from marketframe.sources.tables import read_table
 
 WIDTH = 3
@@ -40,20 +41,21 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines of repeated windows, with n_lines (before) and n_removed.
 
     Every removed line still stands at an earlier place. Texts of fewer than three lines lose all of them or none; a
-    null text stays null and has no lines. Rows with equal doc_id count as one document; rows without one stay as they are.
+    null text stays null and has no lines. The new columns replace columns of the same name. Rows with equal doc_id count as one document; rows without one stay as they are.
     """
     later = repeated_windows(docs)
-    cut = docs.drop("n_lines", "n_removed").join(later, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
+    used = ("doc_id", "text")
+    cut = packed(docs.drop("n_lines", "n_removed"), *used).join(later, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
     # The windows of a span overlap or touch. A span begins where no window does so before, and ends where none follows.
     begins = F.filter("later", lambda at, k: (k == 0) | (at > F.get("later", k - 1) + WIDTH))
     ends = F.transform(F.filter("later", lambda at, k: (k == F.size("later") - 1) | (F.get("later", k + 1) > at + WIDTH)), lambda at: F.least(at + WIDTH, F.size("lines")))
     cut = cut.withColumn("begins", F.concat(begins, F.array(F.size("lines")))).withColumn("ends", F.concat(F.array(F.lit(0)), ends))
     kept = F.flatten(F.zip_with("ends", "begins", lambda a, b: F.slice("lines", a + 1, b - a)))
     cut = cut.withColumn("kept", F.when(F.col("later").isNotNull(), kept).otherwise(F.col("lines")))
-    return (cut.withColumn("n_lines", F.coalesce(F.size("lines"), F.lit(0))).withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
+    cut = (cut.withColumn("n_lines", F.coalesce(F.size("lines"), F.lit(0))).withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
             .withColumn("n_removed", F.col("n_lines") - F.greatest(F.coalesce(F.size("kept"), F.lit(0)), F.lit(0)))
-            .withColumn("text", F.when(F.col("later").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("text")))
-            .select(*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed"))
+            .withColumn("text", F.when(F.col("later").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("text"))))
+    return unpacked(cut, docs, used, "n_lines", "n_removed")
 
 
 def line_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -122,6 +122,11 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return docs.withColumn("secrets", F.array_sort(F.concat(*parts))).drop("kinds")
 
 
+def count_of(kind: int) -> Column:
+    """How many of a row's ``secrets`` are of the rule with number ``kind``."""
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets of every document: how many of each kind, and where.
 
@@ -131,6 +136,6 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_secrets(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
     names = F.array(*[F.lit(rule.kind) for rule in RULES])
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{rule.kind}") for k, rule in enumerate(RULES)]
+    counts = [count_of(k).alias(f"n_{rule.kind}") for k, rule in enumerate(RULES)]
     return found.select("doc_id", *counts, spans.alias("spans")).select(
         "doc_id", *[f"n_{r.kind}" for r in RULES], F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"), "spans")

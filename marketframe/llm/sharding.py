@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.storage import stored
+from marketframe.llm.storage import packed, stored, unpacked
 from marketframe.session import ensure_importable
 from marketframe.sources.tables import read_table
 
@@ -35,10 +35,12 @@ def record_size(text: Column) -> Column:
 def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` with shard and slot, the record's place in its shard, gapless from 0.
 
-    Records without a doc_id are placed by their text. Records with equal doc_id share a shard.
+    Records without a doc_id are placed by their text. Records with equal doc_id share a shard. Both new columns replace
+    columns of the same name.
     """
     ensure_importable(docs.sparkSession)
-    docs = docs.drop("shard", "slot", "bucket")
+    given, used = docs, ("doc_id", "text")
+    docs = packed(given.drop("shard", "slot"), *used)
     total = docs.agg(F.sum(record_size(F.col("text")))).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
     key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.coalesce("text", F.lit(""))))
@@ -59,7 +61,7 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, bucket
                  .withColumn("__row", F.xxhash64(*docs.columns)))
     schema = scattered.drop("__id", "__text", "__row").schema.add("slot", "long")
     shuffled = scattered.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
-    return shuffled.join(starts, ["shard", "bucket"]).select(*docs.columns, "shard", (F.col("slot") + F.col("start")).alias("slot"))
+    return unpacked(shuffled.join(starts, ["shard", "bucket"]).withColumn("slot", F.col("slot") + F.col("start")), given, used, "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> None:

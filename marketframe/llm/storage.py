@@ -1,8 +1,9 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and rows whose own columns stay out of the way."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketframe.session import run_folder
 
@@ -16,3 +17,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` of ``docs``, and all others as one struct ``others``, where no name can clash with a helper column."""
+    rest = [c for c in docs.columns if c not in used]
+    return docs.select(*[c for c in docs.columns if c in used], (F.struct(*rest) if rest else F.lit(0)).alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, used: tuple[str, ...], *added: str) -> DataFrame:
+    """``rows``, which come from ``packed(docs, *used)``, with the columns of ``docs`` that aren't ``added``, then ``added``."""
+    own = [F.col(c) if c in used else F.col("others")[c].alias(c) for c in docs.columns if c not in added]
+    return rows.select(*own, *added)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.quality import held_out, training_rows
@@ -22,7 +22,6 @@ from marketframe.session import ensure_importable
 from marketframe.sources.tables import read_table
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 5_000
 MIN_DOCUMENTS = 5
 STEM_LENGTHS = (4, 5, 6, 7)
 NEAR_COPY = 0.8
@@ -161,18 +160,23 @@ def without_near_copies(labelled: DataFrame) -> DataFrame:
     return rows.join(firsts, keys).where(is_first | (shared < NEAR_COPY)).select("order", "text", "label")
 
 
-def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
+def beginnings(words: Column, length: int) -> Column:
+    """The first ``length`` letters of each longer word of an array, marked with ``*``; each beginning once."""
+    longer = F.filter(words, lambda w: F.length(w) > length)
+    return F.array_distinct(F.transform(longer, lambda w: F.concat(F.substring(w, 1, length), F.lit("*"))))
+
+
+def learn_terms(labelled: DataFrame) -> list[str]:
     """Words and beginnings of words that stand in at least ``MIN_DOCUMENTS`` different toxic texts, nine times in ten
-    in toxic ones; the most frequent ``max_terms`` of them. Copies of a text are no more evidence than the text."""
+    in toxic ones. Copies of a text are no more evidence than the text. The training rows are bounded, and so are the terms."""
     text = F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", "")
     words = F.array_distinct(F.split(text, r"\s+"))
-    stems = [F.array_distinct(F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))))
-             for n in STEM_LENGTHS]
+    stems = [beginnings(words, length) for length in STEM_LENGTHS]
     labelled = without_near_copies(labelled)
     terms = (labelled.select("label", F.explode_outer(F.concat(F.filter(words, lambda w: F.length(w) >= 3), *stems)).alias("term"))
              .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
              .where((F.col("toxic") >= MIN_DOCUMENTS) & (F.col("toxic") >= 0.9 * F.col("n"))))
-    return [r[0] for r in terms.orderBy(F.desc("toxic"), "term").limit(max_terms).select("term").collect()]
+    return [r[0] for r in terms.orderBy(F.desc("toxic"), "term").select("term").collect()]
 
 
 def weigh_matches(labelled: DataFrame, terms: list[str]) -> dict[tuple[int, int], float]:
