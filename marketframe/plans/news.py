@@ -3,7 +3,7 @@ and company profiles built from the articles' tags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -229,30 +229,47 @@ def tag_classify(spark: SparkSession, folder: str) -> DataFrame:
         "headline", "pos", "tag", "kind", "noise")
 
 
+def article_mentions(articles: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row per article of ``articles`` (headline, date, seq, tags): its company tags (pos, name) and, in order of their
+    positions, its topic and advisor tags. All three are empty for noise articles and articles without tags.
+
+    ``companies`` are the :func:`company_names`. Every article has few tags, so they are gathered again after the lookup.
+    """
+    tags = articles.select("headline", "date", "seq", F.posexplode_outer(F.when(~F.array_contains("tags", NOISE_TAG), F.col("tags"))).alias("pos", "tag"))
+    known = F.coalesce(F.col("is_company"), F.lit(False))
+    kind = F.when(known, F.lit("company")).when(F.col("tag").contains(ADVISOR_PART), F.lit("advisor")).otherwise(F.lit("topic"))
+    gathered = (tags.join(companies, "tag", "left").groupBy("headline", "date", "seq")
+                .agg(F.array_sort(F.collect_list(F.when(F.col("tag").isNotNull(), F.struct(F.col("pos").cast("int").alias("pos"), "tag", kind.alias("kind"))))).alias("tags")))
+
+    def of_kind(name: str) -> Column:
+        return F.filter("tags", lambda t: t["kind"] == name)
+
+    return gathered.select(
+        "headline", "date", "seq", F.transform(of_kind("company"), lambda t: F.struct(t["pos"].alias("pos"), t["tag"].alias("name"))).alias("companies"),
+        F.transform(of_kind("topic"), lambda t: t["tag"]).alias("topics"), F.transform(of_kind("advisor"), lambda t: t["tag"]).alias("advisors"))
+
+
+def company_mentions_of(by_article: DataFrame) -> DataFrame:
+    """One row per company tag of the :func:`article_mentions`, with the article's topics and advisors."""
+    return by_article.select("headline", "date", "topics", "advisors", F.inline("companies")).select(
+        "headline", "pos", "name", "date", "topics", "advisors")
+
+
 def profile_updates(mentions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Profiles after applying classified tag ``mentions`` to ``stored``.
+    """Profiles after applying company ``mentions`` (headline, name, date, topics, advisors) to ``stored``.
 
-    An article without advisor tags adds its topics to each company it names
-    (stored tags first, then new topics in first-seen order, each once). An
-    article with advisor tags appends its advisors, and its date once per
-    advisor, to each company it names; both lists keep their last 20. Noise
-    articles are ignored and only stored companies are updated.
+    An article without advisor tags adds its topics to each company it names (stored tags first, then new topics in
+    first-seen order, each once). An article with advisor tags appends its advisors, and its date once per advisor, to each
+    company it names; both lists keep their last 20. Only stored companies are updated.
     """
-    m = mentions.filter(~F.col("noise"))
+    once = mentions.dropDuplicates(["headline", "name"])  # an article counts once for a company it names twice
     order = F.struct("date", "headline", "pos")
-    per_article = m.groupBy("headline").agg(
-        F.bool_or(F.col("kind") == "advisor").alias("has_advisor"))
-    companies = (m.filter(F.col("kind") == "company").groupBy("headline", F.col("tag").alias("name"))
-                 .agg(F.min("pos").alias("cpos")))
-    others = m.filter(F.col("kind") != "company").join(per_article, "headline")
-    linked = companies.join(others, "headline")
-
-    topics = (linked.filter(~F.col("has_advisor") & (F.col("kind") == "topic"))
+    topics = (once.filter(F.size("advisors") == 0).select("name", "date", "headline", F.posexplode("topics").alias("pos", "tag"))
               .groupBy("name", "tag").agg(F.min(order).alias("o"))
               .groupBy("name").agg(F.array_sort(F.collect_list(F.struct("o", "tag"))).alias("t"))
               .select("name", F.transform("t", lambda x: x["tag"]).alias("new_tags")))
 
-    adv = linked.filter(F.col("kind") == "advisor").select("name", "tag", "date", order.alias("o"))
+    adv = once.select("name", "date", "headline", F.posexplode("advisors").alias("pos", "tag")).select("name", "tag", "date", order.alias("o"))
     # Only the last 20 per company can survive, so keep those before gathering;
     # the limit is applied per task before the shuffle as well.
     recent = adv.withColumn("rn", F.row_number().over(Window.partitionBy("name").orderBy(F.col("o").desc()))) \
@@ -281,8 +298,8 @@ def profile_updates(mentions: DataFrame, stored: DataFrame) -> DataFrame:
 def company_profiles_build(spark: SparkSession, folder: str) -> DataFrame:
     """Company profiles updated from every stored article's tags."""
     stored = profiles(spark, folder)
-    mentions = classify_tags(news_ingest(spark, folder), stored)
-    return profile_updates(mentions, stored)
+    articles = pick_per_key(parse_articles(spark, folder), ["headline"], ["seq"], columns=["date", "tags", "seq"])
+    return profile_updates(company_mentions_of(article_mentions(articles, company_names(stored))), stored)
 
 
 # DuckDB SQL over profile_store stating the reset profiles.

@@ -15,20 +15,31 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.operators.store import PartitionedTable, last_per_key, remove_own_folder
+from marketframe.operators.store import PartitionedTable, fs_exists, last_per_key, remove_own_folder
 from marketframe.operators.upsert import pick_per_key
 
+# Columns of the landed tables that the streams read.
+PAGES = "page_id long, url string, path string, source string, status int, fetched_at timestamp_ntz, seq long, body binary"
+QUOTE_LINES = ("feed string, file_name string, feed_date string, landed_at timestamp_ntz, line_no int, stock_code string, stock_name string, "
+               "trade_volume string, transactions string, trade_value string, open string, high string, low string, close string, change string")
+ARCHIVES = "archive_id long, path string, landed_at timestamp_ntz, content binary"
 
-def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch: int | None = None) -> None:
+def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch: int | None = None, schema: str = PAGES) -> None:
     """Drain ``landing`` into ``handle(batch_df, batch_id)``; resumes from the checkpoint.
 
-    A batch takes all files that have landed, or at most ``files_per_batch``."""
-    schema = spark.read.parquet(landing).schema
-    reader = spark.readStream.schema(schema)
+    A batch takes all files that have landed, or at most ``files_per_batch``. ``schema`` is that of a landing folder
+    without files. If nothing has landed yet, one empty batch sets up the tables."""
+    try:
+        found = spark.read.parquet(landing).schema
+    except AnalysisException:
+        found = spark.createDataFrame([], schema).schema
+    reader = spark.readStream.schema(found)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing)
@@ -42,6 +53,8 @@ def _run(spark: SparkSession, landing: str, state: str, handle, files_per_batch:
              .option("checkpointLocation", os.path.join(state, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not fs_exists(spark, os.path.join(state, "tables")):
+        handle(spark.createDataFrame([], found), 0)
 
 
 # --------------------------------------------------------------------------
@@ -84,7 +97,7 @@ def quote_feed_stream(spark: SparkSession, landing: str, state: str, files_per_b
         rows = lines.select(*QUOTE_COLUMNS, *order).withColumn(PART, _date_part())
         table.merge(rows, last_per_key(QUOTE_KEYS, order, last=True), _staging(state, QUOTE_STORE, epoch))
 
-    _run(spark, landing, state, handle, files_per_batch)
+    _run(spark, landing, state, handle, files_per_batch, QUOTE_LINES)
     return table.read().select("stock_id", "date", "close", "high", "change", "trade_volume")
 
 
@@ -205,7 +218,7 @@ def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per
         changed.unpersist()
         batch_members.unpersist()
 
-    _run(spark, landing, state, handle, files_per_batch)
+    _run(spark, landing, state, handle, files_per_batch, ARCHIVES)
     items = items_table.read()
     return items.select("stock_id", "year", "quarter", "statement", "row_no", "code", "amount")
 
@@ -220,73 +233,92 @@ def filing_ledger_of(spark: SparkSession, state: str) -> DataFrame | None:
 # Company profiles
 # --------------------------------------------------------------------------
 
-ARTICLE_STORE, PROFILE_STORE = "news", "company_profiles"
-# Hash buckets of the headline-keyed articles and the company-keyed profiles.
-BUCKETS = 8
+ARTICLE_STORE, MENTION_STORE, PROFILE_STORE = "news_articles", "company_mentions", "company_profiles"
+# Hash buckets of the article and company tables. A batch rewrites only the buckets of what it changes.
+BUCKETS = 32
 
 
 def _bucket(col: str):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("string")
 
 
-def company_profile_stream(spark: SparkSession, landing: str, state: str, base_profiles: DataFrame,
-                           files_per_batch: int | None = None) -> DataFrame:
-    """Keep company profiles current as articles land.
+def _follow_mentions(spark: SparkSession, landing: str, state: str, names: DataFrame, files_per_batch: int | None,
+                     after: Callable[[DataFrame, list[str]], None] | None = None) -> PartitionedTable:
+    """Keep the stored company mentions current as articles land; returns their table.
 
-    Articles are stored one per headline (latest fetch wins) in hash buckets
-    of the headline, so an article seen again replaces its earlier version
-    instead of adding to it. A profile depends only on the articles naming its
-    company, so each batch recomputes just the companies named by the old or
-    new version of an article it changed: their articles are found by reading
-    the stored tags (a narrow column scan), their tags are classified again,
-    and only the profile buckets of those companies are rewritten. A replayed
-    batch writes the same rows.
-    """
-    from marketframe.plans.news import articles_of, classify_tags, company_names, profile_updates
+    An article is known by its headline, and its latest fetch holds. The article table remembers which fetch that is and
+    which companies it names, so a batch finds what it changes by headline, and the rows to replace by company. Mentions
+    that the new fetch lacks go too, even if none is left. The article table is written last: a batch that broke off is
+    found changed again and repeats its writes.
 
-    base = base_profiles.select("name", "tags", "advisors", "advised_times")
-    known = company_names(base)
-    articles_t = PartitionedTable(spark, os.path.join(state, "tables", ARTICLE_STORE), "bucket")
-    profiles_t = PartitionedTable(spark, os.path.join(state, "tables", PROFILE_STORE), "bucket")
+    ``after`` is called with the companies (bucket, name) whose mentions a batch changed, and their buckets.
+    """
+    from marketframe.plans.news import article_mentions, articles_of, company_mentions_of, company_names
 
-    def named(articles: DataFrame) -> DataFrame:
-        """Known companies named by ``articles``."""
-        tags = articles.select(F.explode("tags").alias("tag"))
-        return tags.join(known, "tag", "left_semi").select(F.col("tag").alias("name"))
+    known = company_names(names)
+    articles, mentions = (PartitionedTable(spark, os.path.join(state, "tables", name), "bucket") for name in (ARTICLE_STORE, MENTION_STORE))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        pages = batch.filter((F.col("source") == "news_article") & (F.col("status") == 200)
-                             & F.col("body").isNotNull()).select("page_id", "url", "seq", "body")
-        arts = articles_of(pages).drop("page_id").withColumn("bucket", _bucket("headline")).persist()
-        heads = arts.select("headline", "bucket").distinct()
-        # Companies named by the stored versions of this batch's headlines, and by the
-        # batch's own articles, kept before the articles are replaced.
-        old = (articles_t.read().join(heads, ["bucket", "headline"], "left_semi")
-               if articles_t.exists() else arts.limit(0))
-        companies_path = _staging(state, "companies", epoch)
-        named(old).unionByName(named(arts)).distinct().withColumn("bucket", _bucket("name")) \
-            .write.mode("errorifexists").parquet(companies_path)
-        articles_t.merge(arts, last_per_key(["headline"], ["seq"]), _staging(state, ARTICLE_STORE, epoch))
-        companies = spark.read.parquet(companies_path)
-        company_buckets = [r[0] for r in companies.select("bucket").distinct().collect()]
-        if company_buckets:
-            stored = articles_t.read()
-            naming = (stored.select("headline", F.explode("tags").alias("tag"))
-                      .join(companies.select(F.col("name").alias("tag")), "tag", "left_semi")
-                      .select("headline").distinct())
-            related = stored.join(naming, "headline", "left_semi")
-            mentions = classify_tags(related, base, known)
-            updated = profile_updates(mentions, base.join(companies.select("name"), "name", "left_semi"))
-            names = companies.select("name")
-            profiles_t.merge(updated.withColumn("bucket", _bucket("name")),
-                             lambda old_rows, new: old_rows.join(names, "name", "left_anti").unionByName(new),
-                             _staging(state, PROFILE_STORE, epoch), parts=company_buckets)
-        remove_own_folder(spark, companies_path)
-        arts.unpersist()
+        pages = batch.filter((F.col("source") == "news_article") & (F.col("status") == 200) & F.col("body").isNotNull())
+        latest = pick_per_key(articles_of(pages.select("page_id", "url", "seq", "body")), ["headline"], ["seq"], columns=["date", "tags", "seq"])
+        path = _staging(state, "articles", epoch)
+        article_mentions(latest, known).select("*", _bucket("headline").alias("bucket"), F.array_distinct(F.col("companies")["name"]).alias("names")).write.parquet(path)
+        fresh = spark.read.parquet(path)
+        stored = fresh.select("bucket", "headline", "seq", "names").limit(0)
+        if articles.exists():
+            stored = articles.read([r[0] for r in fresh.select("bucket").distinct().collect()])
+        stored = stored.select("headline", F.col("seq").alias("stored_seq"), F.col("names").alias("stored_names"))
+        changed = fresh.join(stored, "headline", "left").filter(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq"))).persist()
+
+        touched = changed.select(F.explode(F.array_union("names", F.coalesce("stored_names", F.array().cast("array<string>")))).alias("name"))
+        companies = touched.distinct().withColumn("bucket", _bucket("name")).persist()
+        buckets = [r[0] for r in companies.select("bucket").distinct().collect()]
+        headlines = changed.select("headline")
+        rows = company_mentions_of(changed).withColumn("bucket", _bucket("name"))
+        mentions.merge(rows, lambda old, new: old.join(headlines, "headline", "left_anti").unionByName(new),
+                       _staging(state, MENTION_STORE, epoch), parts=buckets)
+        if after is not None:
+            after(companies, buckets)
+        articles.merge(changed.select("bucket", "headline", "seq", "names"), last_per_key(["headline"], ["seq"]),
+                       _staging(state, ARTICLE_STORE, epoch))
+        companies.unpersist()
+        changed.unpersist()
+        remove_own_folder(spark, path)
 
     _run(spark, landing, state, handle, files_per_batch)
-    updated = profiles_t.read()
-    if updated is None:
-        return base
-    updated = updated.drop("bucket")
+    return mentions
+
+
+def company_mentions_stream(spark: SparkSession, landing: str, state: str, names: DataFrame,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Every mention of a company in the news: headline, pos of the tag, name, date, and the article's topics and advisors.
+
+    ``names`` lists the known companies. Landed again, an article's latest fetch replaces all its mentions.
+    """
+    stored = _follow_mentions(spark, landing, state, names, files_per_batch).read()
+    return stored.select("headline", "pos", "name", "date", F.array_distinct("topics").alias("topics"), F.array_distinct("advisors").alias("advisors"))
+
+
+def company_profile_stream(spark: SparkSession, landing: str, state: str, base_profiles: DataFrame,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Keep company profiles current as articles land.
+
+    A profile follows from ``base_profiles`` and the stored mentions of its company. Each batch works out anew the profiles
+    of the companies whose mentions it changed, and reads and writes only their buckets. A replayed batch writes the same rows.
+    """
+    from marketframe.plans.news import profile_updates
+
+    base = base_profiles.select("name", "tags", "advisors", "advised_times")
+    profiles = PartitionedTable(spark, os.path.join(state, "tables", PROFILE_STORE), "bucket")
+    mentions = PartitionedTable(spark, os.path.join(state, "tables", MENTION_STORE), "bucket")
+
+    def update(companies: DataFrame, buckets: list[str]) -> None:
+        names = companies.select("name")
+        theirs = mentions.read(buckets).join(names, "name", "left_semi")
+        updated = profile_updates(theirs, base.join(names, "name", "left_semi")).withColumn("bucket", _bucket("name"))
+        profiles.merge(updated, lambda old, new: old.join(names, "name", "left_anti").unionByName(new),
+                       _staging(state, PROFILE_STORE, 0), parts=buckets)
+
+    _follow_mentions(spark, landing, state, base, files_per_batch, update)
+    updated = profiles.read().drop("bucket")
     return base.join(updated.select("name"), "name", "left_anti").unionByName(updated)

@@ -47,7 +47,7 @@ def test_long_number_after_the_notes_marker(spark):
 
 
 def test_undated_articles_count_for_profiles(spark):
-    mentions = spark.createDataFrame([("h", None, 0, "Acme", "company", False), ("h", None, 1, "chips", "topic", False)],
-                                     "headline string, date date, pos int, tag string, kind string, noise boolean")
+    mentions = spark.createDataFrame([("h", None, "Acme", ["chips"], [])],
+                                     "headline string, date date, name string, topics array<string>, advisors array<string>")
     stored = spark.createDataFrame([("Acme", ["old"], [], [])], "name string, tags array<string>, advisors array<string>, advised_times array<date>")
     assert profile_updates(mentions, stored).first().tags == ["old", "chips"]

@@ -25,7 +25,7 @@ def test_decimal_rejects_double_only_forms(spark):
 
 
 def test_grouped_integers(spark):
-    cases = {"123,412": 123412, "1,077,000": 1077000, "-5": 0, "--": 0, " 12": 0, "": 0, "1.5": None, None: None}
+    cases = {"123,412": 123412, "2,345,000": 2345000, "-5": 0, "--": 0, " 12": 0, "": 0, "1.5": None, None: None}
     for raw, want in cases.items():
         assert one(spark, numbers.grouped_integer, raw) == want, raw
 
