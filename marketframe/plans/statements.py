@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from marketframe.functions.dates import quarter_label_date
 from marketframe.functions.numbers import accounting_amount
 from marketframe.functions.text import count_char, trim_ws
-from marketframe.sources.archives import expand_archives, unreadable_archives
-from marketframe.sources.pages import STATEMENT_FIELDS, select_step, statement_layout
+from marketframe.sources.archives import list_members, read_members, unreadable_archives
+from marketframe.sources.pages import STATEMENT_FIELDS, select_step, spread_for_parsing, statement_layout
 from marketframe.sources.tables import read_table
 from marketframe.operators.upsert import pick_per_key
 
@@ -32,15 +32,18 @@ def archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "filing_archives", ["archive_id", "path", "landed_at", "content"])
 
 
-def latest_members(members: DataFrame) -> DataFrame:
+def latest_members(listed: DataFrame) -> DataFrame:
     """One member per base name: the archive landed last wins, then the larger
     archive id, then the later position in the archive."""
-    return pick_per_key(members, ["member_name"], ["landed_at", "archive_id", "pos"], last=True,
-                        columns=["archive_path", "size", "content", "landed_at"])
+    return pick_per_key(listed, ["member_name"], ["landed_at", "archive_id", "pos"], last=True,
+                        columns=["archive_id", "archive_path", "pos", "size", "landed_at"])
 
 
-def zip_expand_members(archive_rows: DataFrame) -> DataFrame:
-    return latest_members(expand_archives(archive_rows))
+def zip_expand_members(archive_rows: DataFrame, ending: str = "") -> DataFrame:
+    """The latest member of each name that has this ``ending``, with its content. Winners are picked from the archives'
+    directories, so only their bytes are unpacked and none are shuffled to find them."""
+    archive_rows = spread_for_parsing(archive_rows, "archive_id")
+    return read_members(archive_rows, latest_members(list_members(archive_rows)).filter(F.col("member_name").endswith(ending)))
 
 
 def zip_expand(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,26 +62,20 @@ def has_period(member_name: Column) -> Column:
     return (F.size(parts) >= 2) & F.try_element_at(parts, F.lit(-1)).rlike(r"^[0-9]{4}Q[1-4]$")
 
 
-def filing_keys_of(members: DataFrame) -> DataFrame:
-    """Stock, year, quarter and label date of each ``.html`` member from its name."""
-    html = members.filter(F.col("member_name").endswith(".html"))
-    stem = F.regexp_replace(F.col("member_name"), r"\.html$", "")
-    parts = F.split(stem, "-", -1)
+def name_keys() -> list[Column]:
+    """Stock, year, quarter, type and label date of a filing, and whether its name gives them, all from ``member_name``."""
+    parts = F.split(F.regexp_replace("member_name", r"\.html$", ""), "-", -1)
     last = F.try_element_at(parts, F.lit(-1))
-    n = F.size(parts)
     valid = has_period(F.col("member_name"))
-    year = F.when(valid, F.substring(last, 1, 4).cast("int"))
-    quarter = F.when(valid, F.substring(last, 5, 2))
-    return html.select(
-        "member_name",
-        F.when(n >= 2, F.try_element_at(parts, F.lit(-2))).alias("stock_id"),
-        year.alias("year"), quarter.alias("quarter"), F.lit("TW").alias("type"),
-        quarter_label_date(year, quarter).alias("date"), valid.alias("valid"))
+    year, quarter = F.when(valid, F.substring(last, 1, 4).cast("int")), F.when(valid, F.substring(last, 5, 2))
+    return [F.when(F.size(parts) >= 2, F.try_element_at(parts, F.lit(-2))).alias("stock_id"), year.alias("year"), quarter.alias("quarter"),
+            F.lit("TW").alias("type"), quarter_label_date(year, quarter).alias("date"), valid.alias("valid")]
 
 
 def filing_keys(spark: SparkSession, folder: str) -> DataFrame:
     """File-name keys of every expanded filing; ``valid`` false for bad names."""
-    return filing_keys_of(zip_expand_members(archives(spark, folder)))
+    names = list_members(archives(spark, folder)).filter(F.col("member_name").endswith(".html")).select("member_name").distinct()
+    return names.select("member_name", *name_keys())
 
 
 def parse_members(members: DataFrame) -> DataFrame:
@@ -88,6 +85,11 @@ def parse_members(members: DataFrame) -> DataFrame:
                        spread=False)
 
 
+def parse_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed filing, parsed once; all filing jobs start from these rows."""
+    return parse_members(zip_expand_members(archives(spark, folder), ".html"))
+
+
 def _title_of(table: Column) -> Column:
     first_row = F.try_element_at(table, F.lit(1))
     ths = F.filter(first_row, lambda c: c["tag"] == "th")
@@ -96,8 +98,10 @@ def _title_of(table: Column) -> Column:
 
 def classify_tables(parsed: DataFrame) -> DataFrame:
     """The first three tables of each decoded member, named by English title."""
-    tables = parsed.filter("parsed").select(
-        "member_name", F.posexplode(F.slice("tables", 1, 3)).alias("table_no", "rows"))
+    return _labelled(parsed.filter("parsed").select("member_name", F.posexplode(F.slice("tables", 1, 3)).alias("table_no", "rows")))
+
+
+def _labelled(tables: DataFrame, *keep: str) -> DataFrame:
     title = _title_of(F.col("rows"))
     by_title = F.create_map(*[F.lit(x) for pair in STATEMENT_TITLES for x in pair])
     by_pos = F.create_map(*[F.lit(x) for i, (_, name) in enumerate(STATEMENT_TITLES) for x in (i, name)])
@@ -105,25 +109,13 @@ def classify_tables(parsed: DataFrame) -> DataFrame:
     return tables.select(
         "member_name", F.col("table_no").cast("int").alias("table_no"), title.alias("title"),
         F.coalesce(named, F.try_element_at(by_pos, F.col("table_no"))).alias("statement"),
-        named.isNotNull().alias("known"), "rows")
+        named.isNotNull().alias("known"), "rows", *keep)
 
 
 def statement_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Names of the first three tables of every filing, ``known`` false for a
     missing or unknown title."""
-    parsed = parse_members(zip_expand_members(archives(spark, folder)))
-    return classify_tables(parsed).drop("rows")
-
-
-def classify_problems(classified: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Members with an unknown title or fewer than three tables."""
-    counts = classified.groupBy("member_name").agg(
-        F.count("*").alias("n"), F.bool_and("known").alias("all_known"))
-    decoded = parsed.filter("parsed").select("member_name")
-    return (decoded.join(counts, "member_name", "left")
-            .select("member_name", (F.coalesce(F.col("n"), F.lit(0)) < 3)
-                    | ~F.coalesce(F.col("all_known"), F.lit(False)).alias("bad_title"))
-            .toDF("member_name", "bad_title"))
+    return classify_tables(parse_filings(spark, folder)).drop("rows")
 
 
 def _row_struct(rows: Column) -> Column:
@@ -148,7 +140,10 @@ def statement_rows(classified: DataFrame) -> DataFrame:
 
     One row per statement table; ``body`` holds rows 2 to n-3 with the code and
     English label of the row after each, which the heading rules look at."""
-    known = classified.filter("known")
+    return _with_bodies(classified.filter("known")).select("member_name", "statement", "period", "body")
+
+
+def _with_bodies(tables: DataFrame) -> DataFrame:
     rows = _row_struct(F.col("rows"))
     n = F.size(rows)
     body_idx = F.when(n - SKIP_TAIL > 2, F.sequence(F.lit(2), n - SKIP_TAIL - 1)).otherwise(F.array())
@@ -168,10 +163,9 @@ def statement_rows(classified: DataFrame) -> DataFrame:
             F.coalesce(nx["code_raw"] == "", F.lit(False)).alias("next_code_empty"),
             F.coalesce(F.instr(nx["en_raw"], IDEOGRAPHIC_SPACE) > 0, F.lit(False)).alias("next_en_indented"))
 
-    with_rows = known.select("member_name", "statement", rows.alias("__rows"), body_idx.alias("__idx"),
-                             trim_ws(F.try_element_at(period_cells, F.lit(3))["en"]).alias("period"))
-    return with_rows.select("member_name", "statement", "period",
-                            F.transform("__idx", fact).alias("body"))
+    with_rows = tables.select("*", rows.alias("__rows"), body_idx.alias("__idx"),
+                              trim_ws(F.try_element_at(period_cells, F.lit(3))["en"]).alias("period"))
+    return with_rows.withColumn("body", F.transform("__idx", fact)).drop("__rows", "__idx")
 
 
 def items_of(stmts: DataFrame) -> DataFrame:
@@ -184,16 +178,14 @@ def items_of(stmts: DataFrame) -> DataFrame:
         F.col("r.amount_raw").alias("amount_raw"), accounting_amount(F.col("r.amount_raw")).alias("amount"))
 
 
-def _with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
-    valid = keys.filter("valid").select("member_name", "stock_id", "year", "quarter")
-    return df.join(valid, "member_name")
+def with_keys(rows: DataFrame) -> DataFrame:
+    """``rows`` of files with a valid name, with the keys it gives."""
+    return rows.select("*", *name_keys()).filter("valid")
 
 
 def statement_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every filing's statements flattened to one row per item and period."""
-    members = zip_expand_members(archives(spark, folder))
-    stmts = statement_rows(classify_tables(parse_members(members)))
-    out = _with_keys(items_of(stmts), filing_keys_of(members))
+    out = with_keys(items_of(statement_rows(classify_tables(parse_filings(spark, folder)))))
     return out.select("stock_id", "year", "quarter", "statement", "period", "row_no", "code", "subject_en",
                       "subject_zh", "amount_raw", "amount")
 
@@ -253,76 +245,51 @@ def _filed_paths() -> Column:
     return F.aggregate("body", init, step, finish)
 
 
-def hierarchy_of(stmts: DataFrame) -> DataFrame:
-    """(member_name, statement, row_no, path) of every item."""
-    paths = stmts.select("member_name", "statement", _filed_paths().alias("filed"))
-    return paths.select("member_name", "statement", F.inline("filed"))
-
-
 def items_with_paths(stmts: DataFrame) -> DataFrame:
-    """The rows of :func:`items_of` with their heading ``path``.
-
-    The fold runs once per statement table and each item looks its path up by
-    row number in the same row, so the statements are read once and no join
-    is needed."""
-    with_paths = stmts.select("member_name", "statement", "period", "body",
-                              F.map_from_entries(F.transform(_filed_paths(), lambda f: F.struct(
-                                  f["row_no"], f["path"]))).alias("__paths"))
-    items = with_paths.select("member_name", "statement", "period", "__paths",
-                              F.explode("body").alias("r")).filter(~F.col("r.heading"))
-    return items.select(
-        "member_name", "statement", "period", F.col("r.row_no").alias("row_no"), F.col("r.code").alias("code"),
-        F.col("r.subject_en").alias("subject_en"), F.col("r.subject_zh").alias("subject_zh"),
-        F.col("r.amount_raw").alias("amount_raw"), accounting_amount(F.col("r.amount_raw")).alias("amount"),
-        F.element_at("__paths", F.col("r.row_no")).alias("path"))
+    """``stmts`` with ``items``, its item rows in order, each with its heading path.
+
+    The fold runs once per statement table and each item looks its path up by row number in the same row."""
+    paths = F.map_from_entries(F.transform(_filed_paths(), lambda f: F.struct(f["row_no"], f["path"])))
+    item = lambda r: F.struct(r["row_no"].alias("row_no"), r["code"].alias("code"), F.element_at("__paths", r["row_no"]).alias("path"),
+                              r["subject_en"].alias("subject_en"), r["subject_zh"].alias("subject_zh"),
+                              r["amount_raw"].alias("amount_raw"), accounting_amount(r["amount_raw"]).alias("amount"))
+    return stmts.withColumn("__paths", paths).withColumn("items", F.transform(F.filter("body", lambda r: ~r["heading"]), item)).drop("__paths")
 
 
 def statement_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Every statement item with its heading path (outermost heading first)."""
-    members = zip_expand_members(archives(spark, folder))
-    stmts = statement_rows(classify_tables(parse_members(members)))
-    out = _with_keys(items_with_paths(stmts), filing_keys_of(members))
-    return out.select("stock_id", "year", "quarter", "statement", "row_no", "code", "subject_en", "subject_zh",
-                      "path", "amount")
-
-
-def assemble(items: DataFrame, keys: DataFrame) -> DataFrame:
-    """One record per filing: its keys and its statements, each with its period
-    and items (with their heading paths) in row order."""
-    per_stmt = items.groupBy("member_name", "statement").agg(
-        F.first("period").alias("period"),
-        F.array_sort(F.collect_list(F.struct("row_no", "code", "path", "subject_en", "subject_zh",
-                                             "amount_raw", "amount"))).alias("items"))
-    per_filing = per_stmt.groupBy("member_name").agg(
-        F.array_sort(F.collect_list(F.struct("statement", "period", "items"))).alias("statements"))
-    valid = keys.filter("valid").select("member_name", "stock_id", "year", "quarter", "type", "date")
-    return per_filing.join(valid, "member_name").select(
-        "stock_id", "year", "quarter", "type", "date", "member_name", "statements")
+    stmts = items_with_paths(statement_rows(classify_tables(parse_filings(spark, folder))))
+    return with_keys(stmts.select("member_name", "statement", F.inline("items"))).select(
+        "stock_id", "year", "quarter", "statement", "row_no", "code", "subject_en", "subject_zh", "path", "amount")
+
+
+def filing_records(parsed: DataFrame) -> DataFrame:
+    """One row per parsed member: its keys, ledger entry (status, reason, items) and statements.
+
+    ``statements`` holds the known statements that have items, each with its period and its items in row order; null for
+    a bad name or if there are none. A problem file still counts its good statements.
+    """
+    tables = _labelled(parsed.select("member_name", "parsed", F.posexplode_outer(F.slice("tables", 1, 3)).alias("table_no", "rows")), "parsed")
+    rows = items_with_paths(_with_bodies(tables))
+    good = F.col("known") & (F.size("items") > 0)
+    per_file = rows.groupBy("member_name").agg(
+        F.bool_and("parsed").alias("parsed"), F.count("table_no").alias("tables"), F.bool_and("known").alias("known"),
+        F.coalesce(F.sum(F.when(good, F.size("items"))), F.lit(0)).cast("bigint").alias("found"),
+        F.array_sort(F.collect_list(F.when(good, F.struct("statement", "period", "items")))).alias("gathered"))
+    reason = (F.when(~F.col("valid"), F.lit("bad_name"))
+              .when(F.col("parsed") & ((F.col("tables") < 3) | ~F.col("known")), F.lit("bad_title"))
+              .when(~F.col("parsed"), F.lit("parse_error")))
+    return per_file.select("*", *name_keys()).select(
+        "member_name", "stock_id", "year", "quarter", "type", "date",
+        F.when(reason.isNull(), F.lit("completed")).otherwise(F.lit("problem")).alias("status"), reason.alias("reason"),
+        F.when(F.col("valid"), F.col("found")).otherwise(F.lit(0)).cast("bigint").alias("items"),
+        F.when(F.col("valid") & (F.size("gathered") > 0), F.col("gathered")).alias("statements"))
 
 
 def filing_assemble(spark: SparkSession, folder: str) -> DataFrame:
     """One nested record per filing with its three statements."""
-    members = zip_expand_members(archives(spark, folder))
-    stmts = statement_rows(classify_tables(parse_members(members)))
-    return assemble(items_with_paths(stmts), filing_keys_of(members))
-
-
-def ledger_of(keys: DataFrame, parsed: DataFrame, classified: DataFrame, items: DataFrame) -> DataFrame:
-    """Status, reason and item count of every ``.html`` member."""
-    bad_title = classify_problems(classified, parsed)
-    counts = items.groupBy("member_name").agg(F.count("*").alias("items"))
-    base = (keys.select("member_name", "valid")
-            .join(parsed.select("member_name", "parsed"), "member_name", "left")
-            .join(bad_title, "member_name", "left")
-            .join(counts, "member_name", "left"))
-    reason = (F.when(~F.col("valid"), F.lit("bad_name"))
-              .when(F.coalesce(F.col("bad_title"), F.lit(False)), F.lit("bad_title"))
-              .when(~F.coalesce(F.col("parsed"), F.lit(False)), F.lit("parse_error")))
-    return base.select("member_name",
-                       F.when(reason.isNull(), F.lit("completed")).otherwise(F.lit("problem")).alias("status"),
-                       reason.alias("reason"),
-                       F.when(F.col("valid"), F.coalesce(F.col("items"), F.lit(0))).otherwise(F.lit(0))
-                       .cast("bigint").alias("items"))
+    return filing_records(parse_filings(spark, folder)).filter(F.col("statements").isNotNull()).select(
+        "stock_id", "year", "quarter", "type", "date", "member_name", "statements")
 
 
 def problems_of(archive_rows: DataFrame) -> DataFrame:
@@ -335,8 +302,7 @@ def problems_of(archive_rows: DataFrame) -> DataFrame:
     archives_gone = unreadable_archives(archive_rows).select(
         "archive_id", "archive_path", F.lit(None).cast("string").alias("member_name"), F.lit("unreadable_archive").alias("problem"),
         F.lit(None).cast("int").alias("table_no"), F.lit(None).cast("string").alias("title"))
-    html = expand_archives(archive_rows).filter(F.col("member_name").endswith(".html"))
-    members = pick_per_key(html, ["member_name"], ["landed_at", "archive_id", "pos"], columns=["archive_id", "archive_path", "content"])
+    members = zip_expand_members(archive_rows, ".html")
     parsed = select_step(members, statement_layout, STATEMENT_FIELDS, keep=["member_name", "archive_id", "archive_path"],
                          body_col="content", spread=False)
 
@@ -365,24 +331,9 @@ def filing_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def filing_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Completed or problem, with the reason and item count, per filing file."""
-    members = zip_expand_members(archives(spark, folder))
-    parsed = parse_members(members)
-    classified = classify_tables(parsed)
-    items = items_of(statement_rows(classified))
-    return ledger_of(filing_keys_of(members), parsed, classified, items)
+    return filing_records(parse_filings(spark, folder)).select("member_name", "status", "reason", "items")
 
 
 def filing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole filing job as one frame: one record per filing file with its
-    ledger status, reason and statements (null statements for bad names)."""
-    members = zip_expand_members(archives(spark, folder)).persist()
-    keys = filing_keys_of(members)
-    parsed = parse_members(members)
-    classified = classify_tables(parsed)
-    stmts = statement_rows(classified)
-    items = items_with_paths(stmts)
-    filings = assemble(items, keys)
-    ledger = ledger_of(keys, parsed, classified, items)
-    return ledger.join(filings.drop("stock_id", "year", "quarter"), "member_name", "left").join(
-        keys.select("member_name", "stock_id", "year", "quarter"), "member_name").select(
-        "member_name", "stock_id", "year", "quarter", "type", "date", "status", "reason", "items", "statements")
+    """The whole filing job as one frame: one record per filing file with its ledger status, reason and statements."""
+    return filing_records(parse_filings(spark, folder))

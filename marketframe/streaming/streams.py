@@ -178,10 +178,10 @@ def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per
 
     Members, statement items and the ledger are partitioned by the period in
     the member's file name, so a batch of one quarter's archives rewrites only
-    that quarter. Members are kept per base name (the latest-landed archive
-    wins). Only the members a batch changes are parsed again; their items and
-    ledger rows replace the stored ones, and the ledger is written after the
-    data.
+    that quarter. Of each base name it is kept which archive holds the latest
+    member, but not its content. Only the members a batch changes are unpacked
+    and parsed; their items and ledger rows replace the stored ones, and the
+    ledger is written after the data.
     """
     from marketframe.plans import statements as st
 
@@ -191,22 +191,17 @@ def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per
     member_keys = ["member_name", "archive_id", "pos"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        cols = ["member_name", "archive_path", "size", "content", "landed_at", "archive_id", "pos"]
-        batch_members = (st.expand_archives(batch.select("archive_id", "path", "landed_at", "content"))
-                         .select(*cols).withColumn(PART, _period_part()).persist())
-        touched = members_table.merge(batch_members, last_per_key(["member_name"], ["landed_at", "archive_id", "pos"]),
+        listed = st.list_members(batch).drop("member_path").withColumn(PART, _period_part()).persist()
+        touched = members_table.merge(listed, last_per_key(["member_name"], ["landed_at", "archive_id", "pos"]),
                                       _staging(state, MEMBER_STORE, epoch))
-        # The members of this batch that won their name are the ones to parse again.
-        changed = (members_table.read(touched)
-                   .join(batch_members.select(*member_keys).distinct(), member_keys, "left_semi").persist())
-        keys = st.filing_keys_of(changed)
-        parsed = st.parse_members(changed)
-        classified = st.classify_tables(parsed)
-        item_rows = st.items_of(st.statement_rows(classified))
-        items = st._with_keys(item_rows, keys).select(
+        # The members of this batch that won their name are the ones to unpack and parse.
+        changed = (members_table.read(touched).filter(F.col("member_name").endswith(".html"))
+                   .join(listed.select(*member_keys).distinct(), member_keys, "left_semi").persist())
+        parsed = st.parse_members(st.read_members(batch, changed)).persist()
+        items = st.with_keys(st.items_of(st.statement_rows(st.classify_tables(parsed)))).select(
             "member_name", "stock_id", "year", "quarter", "statement", "period", "row_no", "code",
             "subject_en", "subject_zh", "amount_raw", "amount").withColumn(PART, _period_part())
-        ledger = st.ledger_of(keys, parsed, classified, item_rows).withColumn(PART, _period_part())
+        ledger = st.filing_records(parsed).select("member_name", "status", "reason", "items").withColumn(PART, _period_part())
         names = changed.select("member_name")
 
         def replace_changed(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -215,8 +210,8 @@ def filing_inbox_stream(spark: SparkSession, landing: str, state: str, files_per
         # Items and ledger rows sit in their member's period, one of the periods touched.
         items_table.merge(items, replace_changed, _staging(state, ITEM_STORE, epoch), parts=touched)
         ledger_table.merge(ledger, replace_changed, _staging(state, FILING_LEDGER, epoch), parts=touched)
-        changed.unpersist()
-        batch_members.unpersist()
+        for frame in (parsed, changed, listed):
+            frame.unpersist()
 
     _run(spark, landing, state, handle, files_per_batch, ARCHIVES)
     items = items_table.read()

@@ -6,13 +6,13 @@ import zipfile
 from marketframe.operators.upsert import append_new_keys
 from marketframe.plans.news import profile_updates
 from marketframe.plans.revenue import toc_ranges, NOTES_MARKER
-from marketframe.sources.archives import expand_archives, unreadable_archives
+from marketframe.sources.archives import list_members, unreadable_archives
 from marketframe.sources.markup import parse_html
 
 
-def _archive() -> bytes:
+def _archive(compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     out = io.BytesIO()
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+    with zipfile.ZipFile(out, "w", compression) as z:
         z.writestr("a.html", "some text " * 200)
     return out.getvalue()
 
@@ -24,10 +24,13 @@ def test_damaged_and_encrypted_archives_give_no_members_and_are_reported(spark):
     encrypted = bytearray(whole)
     encrypted[6] |= 1
     encrypted[whole.index(b"PK\x01\x02") + 8] |= 1
-    rows = [(k, f"{k}.zip", None, bytes(content)) for k, content in enumerate((whole, damaged, encrypted))]
+    others = [bytearray(_archive(c)) for c in (zipfile.ZIP_STORED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)]
+    for content in others:
+        content[48:60] = bytes(12)
+    rows = [(k, f"{k}.zip", None, bytes(content)) for k, content in enumerate((whole, damaged, encrypted, *others))]
     archives = spark.createDataFrame(rows, "archive_id long, path string, landed_at timestamp, content binary")
-    assert [r.archive_id for r in expand_archives(archives).collect()] == [0]
-    assert sorted(r.archive_id for r in unreadable_archives(archives).collect()) == [1, 2]
+    assert [r.archive_id for r in list_members(archives).collect()] == [0]
+    assert sorted(r.archive_id for r in unreadable_archives(archives).collect()) == [1, 2, 3, 4, 5]
 
 
 def test_first_write_wins_for_null_keys_too(spark):
