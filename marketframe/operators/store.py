@@ -24,6 +24,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write was committed, sorted; none where ``path`` doesn't exist."""
+    fs, hpath, jvm = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+    return sorted(n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/{SUCCESS}")))
+
+
 class TableStore:
     """Versioned Parquet tables under ``root`` (a shared folder)."""
 

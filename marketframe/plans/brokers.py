@@ -194,8 +194,11 @@ def _csv_fields(line):
 def branch_list_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Branch list lines with canonical names: the header line of each file and
     lines with more than two fields are skipped."""
-    lines = read_table(spark, folder, "branch_csv", ["file_name", "line_no", "line"]).dropDuplicates(
-        ["file_name", "line_no"])
+    return clean_branches(read_table(spark, folder, "branch_csv", ["file_name", "line_no", "line"]))
+
+
+def clean_branches(lines: DataFrame) -> DataFrame:
+    lines = lines.dropDuplicates(["file_name", "line_no"])
     n_fields, first, second = _csv_fields(F.col("line"))
     kept = lines.filter((F.col("line_no") > 1) & (n_fields <= 2))
     name = canonical_broker_name(first)
@@ -208,8 +211,15 @@ def branch_list_clean(spark: SparkSession, folder: str) -> DataFrame:
 def brokers_from_list(spark: SparkSession, folder: str) -> DataFrame:
     """Brokers of the newest landed option list: (broker_code, broker_name), the
     later option winning for a repeated name. At most one page's options."""
-    parsed = select_step(landed_pages(spark, folder, "broker_list"), options_layout(None), OPTIONS_FIELDS,
-                         keep=["page_id", "seq"])
+    return newest_brokers(parse_options(landed_pages(spark, folder, "broker_list")))
+
+
+def parse_options(pages: DataFrame) -> DataFrame:
+    """The options of each broker list page."""
+    return select_step(pages, options_layout(None), OPTIONS_FIELDS, keep=["page_id", "seq"])
+
+
+def newest_brokers(parsed: DataFrame) -> DataFrame:
     newest = parsed.filter(F.col("parsed")).agg(F.max_by("options", "seq").alias("options"))
     opts = newest.select(F.posexplode("options").alias("pos", "opt"))
     return (opts.groupBy(F.col("opt.text").alias("broker_name"))
@@ -220,8 +230,10 @@ def branch_broker_match(spark: SparkSession, folder: str, brokers: DataFrame | N
     """Each branch line with the broker whose name equals the part of the branch
     name before the dash; unmatched lines get nulls and ``matched`` false.
     ``brokers`` is the option list when the caller has read it already."""
-    branches = branch_list_clean(spark, folder)
-    brokers = brokers_from_list(spark, folder) if brokers is None else brokers
+    return match_branches(branch_list_clean(spark, folder), brokers_from_list(spark, folder) if brokers is None else brokers)
+
+
+def match_branches(branches: DataFrame, brokers: DataFrame) -> DataFrame:
     # The broker side is one page's option list, small by construction and checked.
     joined = branches.join(brokers, branches.broker_part == brokers.broker_name, "left")
     return joined.select("file_name", "line_no", "branch_code", "name", "broker_code", "broker_name",
@@ -235,16 +247,7 @@ STRAY_BRANCH_KEYS = ("BranchCode", "BranchName")
 def broker_master_build(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
     """Brokers with their maps of branch code to canonical branch name, upserted
     into the stored broker table by name."""
-    brokers = brokers_from_list(spark, folder)
-    matched = branch_broker_match(spark, folder, brokers).filter(
-        F.col("matched") & F.col("branch_code").isNotNull() & ~F.col("branch_code").isin(*STRAY_BRANCH_KEYS))
-    per_code = (matched.groupBy("broker_name", "branch_code")
-                .agg(F.max_by("name", F.struct("file_name", "line_no")).alias("branch_name")))
-    maps = (per_code.groupBy("broker_name")
-            .agg(F.map_from_entries(F.collect_list(F.struct("branch_code", "branch_name"))).alias("branches")))
-    master = (brokers.join(maps, "broker_name", "left")
-              .select("broker_name", "broker_code",
-                      F.coalesce("branches", F.create_map().cast("map<string,string>")).alias("branches")))
+    master = broker_master(brokers_from_list(spark, folder), branch_list_clean(spark, folder))
     if stored is None:
         return master
     cleaned = stored.withColumn("branches", F.map_filter(
@@ -252,6 +255,19 @@ def broker_master_build(spark: SparkSession, folder: str, stored: DataFrame | No
     return keyed_upsert(cleaned, master, ["broker_name"])
 
 
+def broker_master(brokers: DataFrame, branches: DataFrame) -> DataFrame:
+    """``brokers`` with their maps of branch code to branch name."""
+    matched = match_branches(branches, brokers).filter(
+        F.col("matched") & F.col("branch_code").isNotNull() & ~F.col("branch_code").isin(*STRAY_BRANCH_KEYS))
+    per_code = (matched.groupBy("broker_name", "branch_code")
+                .agg(F.max_by("name", F.struct("file_name", "line_no")).alias("branch_name")))
+    maps = (per_code.groupBy("broker_name")
+            .agg(F.map_from_entries(F.collect_list(F.struct("branch_code", "branch_name"))).alias("branches")))
+    return (brokers.join(maps, "broker_name", "left")
+            .select("broker_name", "broker_code",
+                    F.coalesce("branches", F.create_map().cast("map<string,string>")).alias("branches")))
+
+
 def plan_branches(master: DataFrame) -> DataFrame:
     """Two page kinds (volume ``E`` and amount ``B``) per branch of each broker,
     with the branch's request code; a broker without branches is its own branch."""

@@ -211,13 +211,10 @@ QUALIFY row_number() OVER (PARTITION BY stock_id, date, level
 """
 
 
-def shareholding_load(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
-    """Share-band rows per stock, date and level; the adjustment level is dropped
-    and the latest landing wins per key."""
-    raw = read_table(spark, folder, "holding_bands",
-                     ["data_date", "stock_code", "level", "people", "shares", "percent", "landed_at"])
+def band_rows(raw: DataFrame, keep: tuple[str, ...] = ("landed_at",)) -> DataFrame:
+    """Typed share-band rows, less the adjustment level, before winners per key; ``keep`` names columns passed on."""
     level = trim_ws(F.col("level"))
-    rows = raw.select(
+    return raw.select(
         trim_ws(F.col("stock_code")).alias("stock_id"),
         parse_date(F.col("data_date"), COMPACT).alias("date"),
         level.alias("level"),
@@ -225,13 +222,23 @@ def shareholding_load(spark: SparkSession, folder: str, stored: DataFrame | None
         to_long(F.col("people")).alias("people"),
         to_long(F.col("shares")).alias("shares"),
         to_decimal(F.col("percent"), "decimal(9,4)").alias("percent"),
-        "landed_at",
+        *keep,
     ).filter(~F.col("level").eqNullSafe(F.lit(ADJUSTMENT_LEVEL)))
-    keys = ["stock_id", "date", "level"]
-    latest = pick_per_key(rows, keys, ["landed_at", "people", "shares", "percent"], last=True,
+
+
+BAND_KEYS = ["stock_id", "date", "level"]
+BAND_ORDER = ["landed_at", "people", "shares", "percent"]
+
+
+def shareholding_load(spark: SparkSession, folder: str, stored: DataFrame | None = None) -> DataFrame:
+    """Share-band rows per stock, date and level; the adjustment level is dropped
+    and the latest landing wins per key."""
+    raw = read_table(spark, folder, "holding_bands",
+                     ["data_date", "stock_code", "level", "people", "shares", "percent", "landed_at"])
+    latest = pick_per_key(band_rows(raw), BAND_KEYS, BAND_ORDER, last=True,
                           columns=["band", "people", "shares", "percent"])
     out = latest.select("stock_id", "date", "level", "band", "people", "shares", "percent")
-    return out if stored is None else keyed_upsert(stored, out, keys)
+    return out if stored is None else keyed_upsert(stored, out, BAND_KEYS)
 
 
 # --------------------------------------------------------------------------
@@ -253,9 +260,12 @@ def _index_where(arr, pred):
 
 
 def day_trade_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return day_trade_tables_of(landed_pages(spark, folder, "day_trade", columns=("page_id", "seq", "url", "body")))
+
+
+def day_trade_tables_of(pages: DataFrame) -> DataFrame:
     """Tables 1 and 3 of every day-trade page with their header row found:
     one row per page and table, ``header`` null when no header row exists."""
-    pages = landed_pages(spark, folder, "day_trade", columns=("page_id", "seq", "url", "body"))
     sel = select_step(pages, tables_layout, TABLES_FIELDS, keep=["page_id", "seq", "url"])
     picked = sel.select(
         "page_id", "seq", "parsed",

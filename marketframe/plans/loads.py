@@ -1,21 +1,13 @@
-"""The full batch load: every landed table cleaned and merged into the stored
-tables.
+"""Upserts into stored tables that are partitioned by date.
 
-Date-keyed tables (quotes, shareholdings, day trades, broker trades) are
-partitioned by date, and a load rewrites only the dates it carries, so a
-daily load costs a day's data and not the stored history. The small tables
-(brokers, news, material prices) are written whole as new committed
-versions."""
+A load rewrites only the dates it carries, so a daily load costs a day's data and not the stored history."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.store import PartitionedTable, TableStore
+from marketframe.operators.store import PartitionedTable
 from marketframe.operators.upsert import append_new_keys, keyed_upsert
 
 PART = "part"
@@ -40,50 +32,3 @@ def upsert_by_date(table: PartitionedTable, changes: DataFrame, keys: list[str],
         def resolve(old, new):
             return append_new_keys(old, new, keys, first_wins_order)
     table.merge(changes.withColumn(PART, _date_part()), resolve, staging)
-
-
-def full_load(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
-    """Merge everything landed in ``folder`` into the stored tables under
-    ``store_root`` and return the row count of each stored table.
-
-    Running the load again with the same input leaves every table as it was.
-    """
-    from marketframe.plans import brokers, commodities, exchange, news
-
-    root = store_root.rstrip("/")
-
-    def staging(name: str) -> str:
-        return os.path.join(root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-
-    def dated(name: str) -> PartitionedTable:
-        return PartitionedTable(spark, os.path.join(root, name), PART)
-
-    quotes = dated("daily_quotes")
-    upsert_by_date(quotes, exchange.daily_quotes(spark, folder), exchange.QUOTE_KEYS, staging("daily_quotes"))
-    upsert_by_date(dated("shareholdings"), exchange.shareholding_load(spark, folder),
-                   ["stock_id", "date", "level"], staging("shareholdings"))
-    upsert_by_date(dated("day_trades"), exchange.day_trades_load(spark, folder), exchange.DAY_TRADE_KEYS,
-                   staging("day_trades"))
-    upsert_by_date(dated("broker_trades"), brokers.broker_trades(spark, folder), brokers.TRADE_KEYS,
-                   staging("broker_trades"), first_wins_order=["seq"])
-
-    store = TableStore(spark, os.path.join(root, "versioned"))
-    for name, step in (("brokers", brokers.broker_master_build), ("news", news.news_ingest),
-                       ("material_prices", commodities.material_prices_store)):
-        store.replace(name, step(spark, folder, store.read(name)))
-
-    tables = [(name, dated(name).read()) for name in ("daily_quotes", "shareholdings", "day_trades", "broker_trades")]
-    tables += [(name, store.read(name)) for name in ("brokers", "news", "material_prices")]
-    counts = None
-    for name, df in tables:
-        one = df.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows"))
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
-
-
-def full_load_fresh(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`full_load` into a new store under the session's shared folder
-    (``spark.checkpoint.dir``), for a first load or a dry run."""
-    from marketframe.session import run_folder
-
-    return full_load(spark, folder, run_folder(spark, "stored-tables"))

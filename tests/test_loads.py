@@ -1,21 +1,91 @@
-"""The full load writes every stored table, agrees with the row counts of the
-jobs, and changes nothing when run again on the same input."""
+"""Loads parse each input once, leave tables equal to the jobs over all that has landed, and survive a broken load."""
 
-from marketframe.plans import fetchlog, loads
+import datetime as dt
+import os
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
 
-def test_full_load_counts_and_rerun(spark, sf01, tmp_path):
-    root = str(tmp_path / "store")
-    first = {r.table_name: r.rows for r in loads.full_load(spark, sf01, root).collect()}
-    assert first == {r.table_name: r.rows for r in fetchlog.record_counts(spark, sf01).collect()}
-    again = {r.table_name: r.rows for r in loads.full_load(spark, sf01, root).collect()}
-    assert again == first
+from marketframe.plans import brokers, commodities, exchange, fetchlog, incremental, loads, news, statements
 
+JOBS = {
+    "listed_quotes_load": exchange.listed_quotes_load, "otc_quotes_load": exchange.otc_quotes_load, "shareholding_load": exchange.shareholding_load,
+    "day_trades_load": exchange.day_trades_load, "broker_trades_ingest": brokers.broker_trades_ingest, "news_ingest": news.news_ingest,
+    "material_prices_store": commodities.material_prices_store, "semiconductor_prices_load": commodities.semiconductor_prices_load,
+    "index_series_load": commodities.index_series_load, "statement_items": statements.statement_items,
+    "company_profiles_build": news.company_profiles_build, "broker_master_build": brokers.broker_master_build,
+}
 
-def test_upsert_by_date_rewrites_only_the_dates_it_carries(spark, tmp_path):
-    import datetime as dt
-    import os
 
+def _rows(df, columns):
+    return sorted((repr(tuple(sorted(v.items()) if isinstance(v, dict) else v for v in r)) for r in df.select(*columns).collect()))
+
+
+def _landed_by(source, folder, end):
+    """The landed tables as they were at ``end``."""
+    os.makedirs(folder)
+    for name, (time, _) in incremental.LANDING.items():
+        table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        pq.write_table(table.filter(pc.less(table[time], end)), os.path.join(folder, f"{name}.parquet"))
+    for name in incremental.GIVEN:
+        pq.write_table(pq.read_table(os.path.join(source, f"{name}.parquet")), os.path.join(folder, f"{name}.parquet"))
+
+
+def test_loads_equal_the_jobs_and_resume(spark, sf01, tmp_path, monkeypatch):
+    part, root = str(tmp_path / "part"), str(tmp_path / "store")
+    _landed_by(sf01, part, dt.datetime(2023, 8, 20))
+    parsed, pages = [], incremental.NewInputs.pages
+    monkeypatch.setattr(incremental.NewInputs, "pages", lambda new, source: pages(new, source) if parsed.append((source, pages(new, source).count())) is None else None)
+    tables = incremental.load_landed(spark, part, root)
+    for name, job in JOBS.items():
+        got = tables.current(name)
+        assert _rows(got, got.columns) == _rows(job(spark, part), got.columns), name
+    first = {(r.load_start, r.table_name): r for r in incremental.load_report(tables).collect()}
+    assert {start for start, _ in first} == {dt.date(2023, m, 1) for m in (1, 4, 7)}
+
+    # The next load breaks off after most of its writes. Repeated, it takes the same inputs again, and no others.
+    done, write = tables.finished(), incremental.LoadedTables.write
+    monkeypatch.setattr(incremental.LoadedTables, "write", lambda t, table, load, rows: 1 / 0 if table == "report" else write(t, table, load, rows))
+    with pytest.raises(ZeroDivisionError):
+        incremental.load_landed(spark, sf01, root, by_quarter=False)
+    assert tables.finished() == done
+    monkeypatch.setattr(incremental.LoadedTables, "write", write)
+    parsed.clear()
+    tables = incremental.load_landed(spark, sf01, root, by_quarter=False)
+    good = pq.read_table(os.path.join(sf01, "landed_pages.parquet"), columns=["source", "status", "fetched_at", "body"]).to_pylist()
+    assert dict(parsed) == {s: sum(p["source"] == s and p["status"] == 200 and p["body"] is not None and p["fetched_at"] >= dt.datetime(2023, 8, 20) for p in good)
+                            for s in incremental.PAGE_SOURCES}
+    for name, job in JOBS.items():
+        got = tables.current(name)
+        assert _rows(got, got.columns) == _rows(job(spark, sf01), got.columns), name
+    report = {}
+    for r in incremental.load_report(tables).collect():
+        report[r.table_name] = report.get(r.table_name, 0) + r.added - r.removed
+    assert report == {name: tables.current(name).count() for name in JOBS}
+    ledger = tables.rows("ledger", tables.finished())
+    assert ledger.count() == ledger.select("input").distinct().count() and ledger.filter("input like 'landed_pages/%'").count() == len(good)
+
+
+def test_full_load_counts_and_rerun(spark, data_root, tmp_path, monkeypatch):
+    folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "store")
+    first = {r.table_name: r.rows for r in incremental.full_load(spark, folder, root).collect()}
+    counts = {r.table_name: r.rows for r in fetchlog.record_counts(spark, folder).collect()}
+    assert counts.items() <= first.items()
+    monkeypatch.setattr(incremental, "_run_load", None)  # without new inputs there is no load
+    assert {r.table_name: r.rows for r in incremental.full_load(spark, folder, root).collect()} == first
+
+
+def test_late_legacy_prices_are_stored_below_scraped_ones(spark, monkeypatch):
+    day, columns = dt.date(2023, 1, 3), "material_name string, date date, price double"
+    stored = spark.createDataFrame([("tin", day, 1.0, "scraped"), ("zinc", day, 2.0, "legacy")], columns + ", source string")
+    monkeypatch.setattr(commodities, "price_table_migrate", lambda *_: spark.createDataFrame([("tin", day, 9.0), ("zinc", day, 8.0), ("lead", day, 7.0)], columns))
+    monkeypatch.setattr(commodities, "commodity_prices_load", lambda *_: spark.createDataFrame([], columns))
+    got = {r.material_name: (r.price, r.source) for r in commodities.material_prices_store(spark, "", stored).collect()}
+    assert got == {"tin": (1.0, "scraped"), "zinc": (8.0, "legacy"), "lead": (7.0, "legacy")}
+
+
+def test_upsert_by_date_rewrites_only_the_dates_it_carries(spark, tmp_path):
     from marketframe.operators.store import PartitionedTable
 
     table = PartitionedTable(spark, str(tmp_path / "quotes"), loads.PART)
