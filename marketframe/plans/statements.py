@@ -216,7 +216,9 @@ def _filed_paths() -> Column:
     row's code cell is empty the group is filed under the stack and one level
     is popped; if that next row's English label is not indented the stack is
     cleared. A group filed on an empty stack takes its first item's subject as
-    heading, and a group still pending at the end is filed too. The rules run
+    heading, and a group still pending at the end is filed too. A code cell with
+    nothing but white space makes its row a heading, as an empty one does, but
+    doesn't close the group before it. The rules run
     as a native fold over each table's rows, so the work grows with the number
     of filings and no table leaves its task.
     """
