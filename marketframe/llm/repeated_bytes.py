@@ -170,6 +170,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             for doc_id, text, wanted in zip(batch.column("doc_id"), batch.column("text"), batch.column("anchors")):
                 data = _bytes(text)
                 found = anchors(np.frombuffer(data, np.uint8))
+                if not len(found):  # a short text beside a longer one with the same doc_id
+                    continue
                 a, b = _runs(found)
                 keep = np.isin(found[a], wanted.values.to_numpy())
                 a, b = a[keep], b[keep]
