@@ -4,13 +4,14 @@ The lexicon holds words, and beginnings of words, that stand in toxic documents
 trie. Running the Levenshtein automaton of every term over the trie at once gives one automaton; its states are built
 when a text first reaches them. Most words leave it after two or three letters.
 
-A match counts by how toxic the training documents with such a match are. Where the words around it quote or report
-the term, it counts as quotation, which alone never makes a document toxic.
+A match counts by how toxic the training documents with such a match are, and less where the words around it show that the
+term is quoted or reported. How much less is learned too, for each of four kinds of context.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,10 @@ STEM_LENGTHS = (4, 5, 6, 7)
 NEAR_COPY = 0.8
 MEMO_WORDS = 200_000
 WINDOW = 6
-QUOTED_WEIGHT = 0.25
+# Contexts of a match: used outright, near a reporting verb, between quotation marks, or both. Each starts as if CONTEXT_ROWS
+# documents had shown this share of abuse, relative to outright use.
+CONTEXTS = (1.0, 0.8, 0.25, 0.2)
+CONTEXT_ROWS = 10
 USEFUL_WEIGHT = 0.7
 SYMBOLS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + "«»“”„‘’‚…–—¡¿"
 QUOTES = frozenset("\"«»“”„")
@@ -107,13 +111,13 @@ class FuzzyLexicon:
         return (whole[1], whole[0]) if whole and (whole[0] == 0 or not begun) else begun
 
 
-def _quoted(words: list[str], at: int) -> bool:
-    """Whether the words around one quote or report it."""
+def _context(words: list[str], at: int) -> int:
+    """The number of the context, in ``CONTEXTS``, that the words around one give it."""
     near = words[max(0, at - WINDOW):at + WINDOW + 1]
     own = min(at, WINDOW)
     opened = any(w[0] in QUOTES for w in near[:own + 1])
     closed = any(w.rstrip(".,;:!?")[-1:] in QUOTES for w in near[own:])
-    return opened and closed or any(w.strip(SYMBOLS) in REPORTING for w in near)
+    return 2 * (opened and closed) + any(w.strip(SYMBOLS) in REPORTING for w in near)
 
 
 class Matcher:
@@ -122,8 +126,8 @@ class Matcher:
     def __init__(self, terms: list[str]):
         self.lexicon, self.memo = FuzzyLexicon(terms), {}
 
-    def matches(self, text: str | None) -> dict[tuple[int, int], bool]:
-        """Each (term, errors) of the text, and whether all its places are quotations."""
+    def matches(self, text: str | None) -> dict[tuple[int, int], int]:
+        """Each (term, errors) of the text, and the most outright context it stands in."""
         words = (text or "").lower().split()
         memo, found = self.memo, {}
         for word in set(words):
@@ -135,11 +139,11 @@ class Matcher:
                 hit = memo[word] = self.lexicon.find(word.strip(SYMBOLS))
             if hit:
                 found[word] = hit
-        out: dict[tuple[int, int], bool] = {}
+        out: dict[tuple[int, int], int] = {}
         if found:
             for at, word in enumerate(words):
                 if word in found:
-                    out[found[word]] = out.get(found[word], True) and _quoted(words, at)
+                    out[found[word]] = min(out.get(found[word], len(CONTEXTS)), _context(words, at))
         return out
 
 
@@ -179,28 +183,48 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     return [r[0] for r in terms.orderBy(F.desc("toxic"), "term").select("term").collect()]
 
 
-def weigh_matches(labelled: DataFrame, terms: list[str]) -> dict[tuple[int, int], float]:
-    """How toxic a training text with each kind of match is. A kind that no text shows counts half."""
+class Weights(NamedTuple):
+    """How toxic a text with each (term, errors) is, and what share of that each context leaves."""
+
+    terms: dict[tuple[int, int], float]
+    contexts: list[float]
+
+
+def weigh_matches(labelled: DataFrame, terms: list[str]) -> Weights:
+    """Weights from the training texts. A kind of match that no text shows counts half."""
     ensure_importable(labelled.sparkSession)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms)
         for batch in batches:
-            rows = [(label, *hit) for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist())
-                    for hit in matcher.matches(text)]
-            yield pa.RecordBatch.from_pylist([dict(zip(("label", "term", "errors"), r)) for r in rows],
-                                             pa.schema([("label", pa.int64()), ("term", pa.int64()), ("errors", pa.int64())]))
-
-    counts = (labelled.select("text", F.col("label").cast("long").alias("label")).mapInArrow(found, "label long, term long, errors long")
-              .groupBy("term", "errors").agg(F.sum("label"), F.count("*")).collect())
-    return {(term, errors): (toxic + 1) / (n + 2) for term, errors, toxic, n in counts}
-
-
-def score(docs: DataFrame, terms: list[str], weights: dict[tuple[int, int], float]) -> DataFrame:
+            rows = [(label, *hit, context) for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist())
+                    for hit, context in matcher.matches(text).items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(("label", "term", "errors", "context"), r)) for r in rows],
+                                             pa.schema([(c, pa.int64()) for c in ("label", "term", "errors", "context")]))
+
+    counts = (labelled.select("text", F.col("label").cast("long").alias("label")).mapInArrow(found, "label long, term long, errors long, context long")
+              .groupBy("term", "errors", "context").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).collect())
+    outright: dict[tuple[int, int], list[int]] = {}
+    used_outright = {(r.term, r.errors) for r in counts if r.context == 0}
+    for row in counts:  # a term is weighed by its outright uses, or by all where it has none
+        if row.context == 0 or (row.term, row.errors) not in used_outright:
+            sums = outright.setdefault((row.term, row.errors), [0, 0])
+            sums[0] += row.toxic
+            sums[1] += row.n
+    weights = {hit: (toxic + 1) / (n + 2) for hit, (toxic, n) in outright.items()}
+    useful = [r for r in counts if weights[r.term, r.errors] >= USEFUL_WEIGHT]
+    shares = []
+    for context, start in enumerate(CONTEXTS):
+        toxic, n = (sum(r[c] for r in useful if r.context == context) for c in ("toxic", "n"))
+        shares.append((toxic + start * CONTEXT_ROWS) / (n + CONTEXT_ROWS))
+    return Weights(weights, [min(1.0, share / shares[0]) for share in shares])
+
+
+def score(docs: DataFrame, terms: list[str], weights: Weights) -> DataFrame:
     """``docs`` without their texts, with ``score``: the chance that at least one match is abuse."""
     ensure_importable(docs.sparkSession)
-    useful = {hit: w for hit, w in weights.items() if w >= USEFUL_WEIGHT}
-    ignored = set(weights) - set(useful)
+    useful = {hit: w for hit, w in weights.terms.items() if w >= USEFUL_WEIGHT}
+    ignored = set(weights.terms) - set(useful)
     schema = docs.drop("text", "score").schema.add("score", "double")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,11 +233,11 @@ def score(docs: DataFrame, terms: list[str], weights: dict[tuple[int, int], floa
             scores = []
             for text in batch.column("text"):
                 clean = quoted = 1.0
-                for hit, quotation in matcher.matches(text.as_py()).items():
+                for hit, context in matcher.matches(text.as_py()).items():
                     if hit not in ignored:
-                        w = useful.get(hit, 0.5)
-                        clean, quoted = (clean, 1 - QUOTED_WEIGHT) if quotation else (clean * (1 - w), quoted)
-                scores.append(1 - clean * quoted)
+                        left = 1 - useful.get(hit, 0.5) * weights.contexts[context]
+                        clean, quoted = (clean, min(quoted, left)) if context > 1 else (clean * left, quoted)
+                scores.append(1 - clean * quoted)  # many quotations weigh no more than one
             kept = [c for c in batch.schema.names if c not in ("text", "score")]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(scores, pa.float64())], names=kept + ["score"])
 
