@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm.storage import stored
-from marketframe.llm.words import _powers, mix
+from marketframe.llm.words import _powers, mix, text_slices
 from marketframe.session import ensure_importable
 from marketframe.sources.tables import read_table
 
@@ -33,6 +33,8 @@ GROUP_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 # Anchors keep 48 bits of their hash: two that fall together only cost some work, and all of them are shuffled.
 ANCHOR_BITS = np.uint64((1 << 48) - 1)
+# What a slice of texts knows of an anchor: one text has it, several have it, or several have it and another row says so.
+ALONE, SHARED, MORE = 0, 1, 2
 _UP, _DOWN = _powers(BASE, BLOCK + LENGTH), _powers(pow(BASE, -1, 1 << 64), BLOCK + LENGTH)
 
 
@@ -139,6 +141,24 @@ def first_owners_by_string(distinct: DataFrame) -> DataFrame:
     return found.where((F.col("last") > F.col("owner")) | (F.array_min("firsts") < F.col("owner"))).select("key", "firsts")
 
 
+def shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (anchor, doc_id, known), which come in order of their anchors, whose anchor is in several texts."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        anchor = rows.column("anchor").to_numpy()
+        equal = anchor[1:] == anchor[:-1]
+        keep = rows.column("known").to_numpy() != ALONE
+        keep[1:] |= equal
+        keep[:-1] |= equal
+        # The last row waits for its successor, and remembers whether it is shared.
+        last = rows.slice(len(anchor) - 1)
+        held = last.set_column(2, "known", pa.array([SHARED if keep[-1] else ALONE], pa.int8())).to_batches()[0]
+        yield from rows.select(["anchor", "doc_id"]).slice(0, len(anchor) - 1).filter(pa.array(keep[:-1])).to_batches()
+    if held is not None and held.column("known")[0].as_py() != ALONE:
+        yield held.select(["anchor", "doc_id"])
+
+
 def _bytes(text: pa.Scalar) -> bytes:
     return (text.as_py() or "").encode()
 
@@ -160,10 +180,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                found = np.unique(anchors(np.frombuffer(_bytes(text), np.uint8)))
-                if len(found):
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), doc_id.as_py()))], names=["anchor", "doc_id"])
+            for part in text_slices(batch):
+                found = [np.unique(anchors(np.frombuffer(_bytes(text), np.uint8))) for text in part.column("text")]
+                anchor, doc_id = np.concatenate(found), np.repeat(part.column("doc_id").to_numpy(), [len(f) for f in found])
+                # What several texts of the slice have is known to be shared. One row of it tells the other slices.
+                _, first, of, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+                known = np.where(counts[of] > 1, MORE, ALONE).astype(np.int8)
+                known[first[counts > 1]] = SHARED
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(doc_id), pa.array(known)], names=["anchor", "doc_id", "known"])
 
     def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,9 +203,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                                                   pa.array([data[x:y + LENGTH - 1] for x, y in zip(a, b)], pa.binary())],
                                                  names=["doc_id", "start", "anchor", "stretch"])
 
-    listed = texts.mapInArrow(list_anchors, "anchor long, doc_id long")
-    shared = listed.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("anchor")
-    wanted = stored(listed.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared-anchors")
+    # Anchors meet in one shuffle. The rows that a slice has too many of are spread by document, so a hot anchor fills no task.
+    target = F.when(F.col("known") == MORE, F.xxhash64("doc_id", "anchor")).otherwise(F.col("anchor"))
+    met = texts.mapInArrow(list_anchors, "anchor long, doc_id long, known byte").repartition(target).sortWithinPartitions("anchor")
+    wanted = stored(met.mapInArrow(shared_anchors, "anchor long, doc_id long").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared-anchors")
     stretches = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "anchors")
                        .mapInArrow(cut_stretches, "doc_id long, start long, anchor long, stretch binary"), "stretches")
     # From here on a digest stands for a stretch, so that its bytes aren't shuffled again.
@@ -189,8 +214,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     distinct = stored(stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
                       .select("*", key), "distinct-stretches")
     sizes = stored(distinct.groupBy("anchor").agg(F.sum(F.length("stretch")).alias("size")), "anchor-sizes")
-    large = sizes.where(F.col("size") > GROUP_BYTES).select("anchor")
-    small = distinct.join(F.broadcast(large), "anchor", "left_anti")
+    large = stored(sizes.where(F.col("size") > GROUP_BYTES).select("anchor"), "large-anchors")
+    small = distinct.join(large, "anchor", "left_anti")
     groups = max(1, math.ceil((sizes.where(F.col("size") <= GROUP_BYTES).agg(F.sum("size")).first()[0] or 0) / GROUP_BYTES))
 
     def judge(group: pa.Table) -> pa.Table:
@@ -202,7 +227,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     judged = small.groupBy(F.pmod("anchor", F.lit(groups)).alias("group")).applyInArrow(judge, "key binary, firsts array<long>")
     if not large.isEmpty():
-        judged = judged.unionByName(first_owners_by_string(distinct.join(F.broadcast(large), "anchor", "left_semi")))
+        judged = judged.unionByName(first_owners_by_string(distinct.join(large, "anchor", "left_semi")))
     later = F.transform("firsts", lambda first: first < F.col("doc_id"))
     hits = (stretches.select("doc_id", "start", key).join(judged, "key").withColumn("later", later).where(F.array_contains("later", True))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("hits")))
