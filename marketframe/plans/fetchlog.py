@@ -3,7 +3,7 @@ the decoded text of every body and row counts of the stored tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketframe.sources.pages import decoded_pages
@@ -40,9 +40,14 @@ SELECT page_id, host, n AS errors_so_far, coalesce(status = 504, false) AND n >=
 """
 
 
+def fetch_fault() -> Column:
+    """What is wrong with a fetch (url, status); null for a good one."""
+    return (F.when(F.col("url").isNull() | ~F.col("url").startswith("http"), F.lit("bad_url"))
+            .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status")))
+
+
 def validate_fetches(pages: DataFrame) -> DataFrame:
-    reason = (F.when(F.col("url").isNull() | ~F.col("url").startswith("http"), F.lit("bad_url"))
-              .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("bad_status")))
+    reason = fetch_fault()
     return pages.select("page_id", reason.isNull().alias("ok"), reason.alias("reason"))
 
 

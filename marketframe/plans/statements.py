@@ -3,7 +3,7 @@ their heading paths, one nested record per filing and a ledger of every file."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,7 +131,8 @@ def _row_struct(rows: Column) -> Column:
             code_raw.alias("code_raw"),
             F.try_element_at(ens, F.lit(1))["en"].alias("en_raw"),
             F.try_element_at(zhs, F.lit(1))["zh"].alias("zh_raw"),
-            F.try_element_at(amts, F.lit(1))["text"].alias("amt_raw"))
+            F.try_element_at(amts, F.lit(1))["text"].alias("amt_raw"),
+            F.try_element_at(amts, F.lit(2))["text"].alias("amt_before_raw"))
     return F.transform(rows, one)
 
 
@@ -159,7 +160,7 @@ def _with_bodies(tables: DataFrame) -> DataFrame:
         return F.struct(
             r["row_no"].alias("row_no"), code.alias("code"), heading.alias("heading"),
             F.lower(trim_ws(r["en_raw"])).alias("subject_en"), trim_ws(r["zh_raw"]).alias("subject_zh"),
-            trim_ws(r["amt_raw"]).alias("amount_raw"),
+            trim_ws(r["amt_raw"]).alias("amount_raw"), trim_ws(r["amt_before_raw"]).alias("amount_before_raw"),
             F.coalesce(nx["code_raw"] == "", F.lit(False)).alias("next_code_empty"),
             F.coalesce(F.instr(nx["en_raw"], IDEOGRAPHIC_SPACE) > 0, F.lit(False)).alias("next_en_indented"))
 
@@ -175,7 +176,8 @@ def items_of(stmts: DataFrame) -> DataFrame:
     return items.select(
         "member_name", "statement", "period", F.col("r.row_no").alias("row_no"), F.col("r.code").alias("code"),
         F.col("r.subject_en").alias("subject_en"), F.col("r.subject_zh").alias("subject_zh"),
-        F.col("r.amount_raw").alias("amount_raw"), accounting_amount(F.col("r.amount_raw")).alias("amount"))
+        F.col("r.amount_raw").alias("amount_raw"), accounting_amount(F.col("r.amount_raw")).alias("amount"),
+        accounting_amount(F.col("r.amount_before_raw")).alias("amount_before"))
 
 
 def with_keys(rows: DataFrame) -> DataFrame:
@@ -183,11 +185,15 @@ def with_keys(rows: DataFrame) -> DataFrame:
     return rows.select("*", *name_keys()).filter("valid")
 
 
+def keyed_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item of the landed filings, with its file, its keys and ``amount_before``, the amount of the year before."""
+    return with_keys(items_of(statement_rows(classify_tables(parse_filings(spark, folder)))))
+
+
 def statement_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every filing's statements flattened to one row per item and period."""
-    out = with_keys(items_of(statement_rows(classify_tables(parse_filings(spark, folder)))))
-    return out.select("stock_id", "year", "quarter", "statement", "period", "row_no", "code", "subject_en",
-                      "subject_zh", "amount_raw", "amount")
+    return keyed_items(spark, folder).select("stock_id", "year", "quarter", "statement", "period", "row_no", "code", "subject_en",
+                                             "subject_zh", "amount_raw", "amount")
 
 
 SUBJECT = T.StructType([T.StructField("en", T.StringType()), T.StructField("zh", T.StringType())])
@@ -331,6 +337,46 @@ def filing_problems(spark: SparkSession, folder: str) -> DataFrame:
     return problems_of(rows[0].unionByName(rows[1]))
 
 
+def revisions_of(archive_rows: DataFrame) -> DataFrame:
+    """What changed from one version of a statement to the next, for archives that carry ``inbox_no``.
+
+    Each file with items for a statement is a version of it, in order of landing. The items of a version are one map, so
+    that neighbouring versions are compared within a row.
+    """
+    archive_rows = spread_for_parsing(archive_rows, "archive_id")
+    listed = list_members(archive_rows).filter(F.col("member_name").endswith(".html") & has_period(F.col("member_name")))
+    file = ["member_name", "archive_id", "pos"]
+    parsed = select_step(read_members(archive_rows, listed), statement_layout, STATEMENT_FIELDS, keep=file, body_col="content", spread=False)
+    tables = _labelled(parsed.filter("parsed").select(*file, F.posexplode(F.slice("tables", 1, 3)).alias("table_no", "rows")), "archive_id", "pos")
+    items = F.transform(F.filter("body", lambda r: ~r["heading"]), lambda r: F.struct(r["code"].alias("code"), accounting_amount(r["amount_raw"]).alias("amount")))
+    gathered = (_with_bodies(tables.filter("known")).select(*file, "statement", "table_no", items.alias("items")).filter(F.size("items") > 0)
+                .groupBy(*file, "statement").agg(F.flatten(F.array_sort(F.collect_list(F.struct("table_no", "items")))["items"]).alias("items")))
+
+    def numbered(item: Column, i: Column) -> Column:
+        """An item under its code and the number of items with that code up to it."""
+        earlier = F.filter(F.slice("items", F.lit(1), i + 1), lambda other: other["code"] == item["code"])
+        return F.struct(F.struct(item["code"].alias("code"), F.size(earlier).alias("occurrence")), item["amount"])
+
+    landed = archive_rows.select("archive_id", "landed_at", "inbox_no")
+    key = ["stock_id", "year", "quarter", "statement"]
+    order = Window.partitionBy(*key).orderBy("landed_at", "inbox_no", "archive_id", "pos")
+    versions = (with_keys(gathered.withColumn("new", F.map_from_entries(F.transform("items", numbered)))).join(landed, "archive_id")
+                .select(*key, "landed_at", "new", F.row_number().over(order).alias("version"), F.lag("new").over(order).alias("old")).filter("old is not null"))
+    both = versions.select("*", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))).alias("item"))
+    old, new = F.try_element_at("old", F.col("item")), F.try_element_at("new", F.col("item"))
+    change = (F.when(~F.map_contains_key("old", F.col("item")), F.lit("added")).when(~F.map_contains_key("new", F.col("item")), F.lit("removed"))
+              .when(~old.eqNullSafe(new), F.lit("changed")))
+    return both.select(*key, "version", "item.code", "item.occurrence", "landed_at", change.alias("change"), old.alias("old_amount"),
+                       new.alias("new_amount")).filter("change is not null")
+
+
+def filing_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every amount that a company changed, added or dropped when it sent a financial statement again."""
+    rows = [read_table(spark, folder, name, ["archive_id", "path", "landed_at", "content"]).withColumn("inbox_no", F.lit(n))
+            for n, name in enumerate(("filing_archives", "filing_resends"))]
+    return revisions_of(rows[0].unionByName(rows[1]))
+
+
 def filing_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Completed or problem, with the reason and item count, per filing file."""
     return filing_records(parse_filings(spark, folder)).select("member_name", "status", "reason", "items")
