@@ -144,7 +144,7 @@ def first_owners_by_string(distinct: DataFrame) -> DataFrame:
 def shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows (anchor, doc_id, known), which come in order of their anchors, whose anchor is in several texts."""
     held = None
-    for batch in batches:
+    for batch in filter(len, batches):
         rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
         anchor = rows.column("anchor").to_numpy()
         equal = anchor[1:] == anchor[:-1]
