@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm.storage import stored
+from marketframe.llm.storage import shuffles_freed, stored
 from marketframe.llm.words import _powers, mix, text_slices
 from marketframe.session import ensure_importable
 from marketframe.sources.tables import read_table
@@ -60,28 +60,53 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(([0], edges)), np.concatenate((edges, [len(values)]))
 
 
-def suffix_array(text: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes, in order by their first ``LENGTH`` bytes at least.
+def in_order(starts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """``starts`` ordered by the ``LENGTH`` bytes from each; ``words`` reads eight bytes from each place.
+
+    What is equal so far is sorted again by its next bytes, behind the number of its group in one 64-bit key."""
+    key = words[starts].astype(np.uint64)
+    order = np.argsort(key)
+    starts, key = starts[order], key[order]
+    begins = np.concatenate(([True], key[1:] != key[:-1]))[:len(starts)]
+    depth = 8
+    while depth < LENGTH and not begins.all():
+        tied = np.flatnonzero(~begins | ~np.append(begins[1:], True))
+        group = np.cumsum(begins[tied]).astype(np.uint64)
+        width = (64 - int(group[-1]).bit_length()) // 8
+        key = (group << np.uint64(8 * width)) | (words[starts[tied] + depth].astype(np.uint64) >> np.uint64(64 - 8 * width))
+        order = np.argsort(key)
+        starts[tied], key = starts[tied[order]], key[order]
+        begins[tied[1:]] |= key[1:] != key[:-1]
+        depth += width
+    return starts
+
+
+def suffix_array(text: np.ndarray, words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Starts of the ``wanted`` suffixes and those they depend on, in order by their first ``LENGTH`` bytes at least.
 
     Two stages: suffixes smaller than their successor are sorted directly, by ``words`` (eight bytes from each place).
     Scanning the buckets of first bytes upwards then puts each remaining suffix in its place, since it is larger than its
-    successor, whose place is known by then.
+    successor, whose place is known by then. So each wanted suffix needs those after it, up to the first sorted directly.
     """
     n = len(text)
     rises = np.diff(text.astype(np.int16), append=-1)
     decides = np.minimum.accumulate(np.where(rises != 0, np.arange(n), n)[::-1])[::-1]
     direct = rises[decides] > 0
-    small = np.flatnonzero(direct)
-    small = small[np.lexsort([words[small + 8 * k] for k in range((LENGTH + 7) // 8)][::-1])]
+    latest = np.maximum.accumulate(np.where(wanted, np.arange(n), -1))
+    settled = np.maximum.accumulate(np.where(direct, np.arange(n), -1))
+    needed = latest > np.append(-1, settled[:-1])
+    needed |= wanted
+    small = in_order(np.flatnonzero(direct & needed), words)
+    induced = needed & ~direct
     begins = np.searchsorted(text[small], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[text[-1]].append(np.array([n - 1]))
+    waiting[text[-1]].append(np.flatnonzero(induced[-1:]) + n - 1)
     order = []
 
     def before(found: np.ndarray) -> np.ndarray:
         """The larger suffixes that start one byte earlier."""
         earlier = found[found > 0] - 1
-        return earlier[~direct[earlier]]
+        return earlier[induced[earlier]]
 
     for byte in range(256):
         found = waiting[byte]
@@ -107,20 +132,18 @@ def first_owners(stretches: list[bytes], owners: np.ndarray) -> list[np.ndarray]
     """For each string of ``LENGTH`` bytes of each stretch, the smallest owner of a stretch that holds it."""
     sizes = np.array([len(s) for s in stretches])
     text = np.frombuffer(b"".join(stretches), np.uint8)
-    padded = np.concatenate((text, np.zeros(LENGTH + 22, np.uint8))).astype(np.uint64)
-    words = np.zeros(len(text) + LENGTH + 14, np.uint64)
-    for k in range(8):
-        words = (words << np.uint64(8)) | padded[k:k + len(words)]
+    padded = np.concatenate((text, np.zeros(LENGTH + 22, np.uint8)))
+    words = np.ndarray(len(text) + LENGTH + 14, ">u8", padded, strides=(1,))
     starts = np.cumsum(sizes) - sizes
     of = np.repeat(np.arange(len(sizes)), sizes)
     whole = np.arange(len(text)) + LENGTH <= (starts + sizes)[of]
-    order = suffix_array(text, words)
+    order = suffix_array(text, words, whole)
     order = order[whole[order]]
     # The common prefix with the neighbour before: is it LENGTH bytes or more?
     same = np.ones(len(order) - 1, bool)
-    for k in range(0, LENGTH, 8):
-        cut = np.uint64(max(0, 8 * (k + 8 - LENGTH)))
-        same &= (words[order[1:] + k] >> cut) == (words[order[:-1] + k] >> cut)
+    for k in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        here = words[order + k]
+        same &= here[1:] == here[:-1]
     group = np.concatenate(([0], np.cumsum(~same)))
     lowest = np.minimum.reduceat(owners[of[order]], np.flatnonzero(np.concatenate(([True], ~same))))
     first = np.zeros(len(text), np.int64)
@@ -163,15 +186,9 @@ def _bytes(text: pa.Scalar) -> bytes:
     return (text.as_py() or "").encode()
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, kept (the bytes that stay), n_bytes, n_removed and n_spans (removed runs) for each row of ``docs``.
-
-    A null text counts as empty. Matches never cross documents, and strings are judged on the texts as given. Rows with
-    equal doc_id count as one document; rows without a doc_id neither lose bytes nor make others lose any.
-    """
-    spark = docs.sparkSession
-    ensure_importable(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def repeated_places(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where strings of documents (doc_id, text) begin that a smaller document has: doc_id, hits (start, and for each place
+    from there whether it is one). Beside it, the doc_id of those whose whole text a smaller one has."""
     digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest")
     digests = stored(docs.where("doc_id is not null and text is not null").select("doc_id", digest), "text-digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
@@ -232,6 +249,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     hits = (stretches.select("doc_id", "start", key).join(judged, "key").withColumn("later", later).where(F.array_contains("later", True))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("hits")))
 
+    return stored(hits, "repeated-places"), copies
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """doc_id, kept (the bytes that stay), n_bytes, n_removed and n_spans (removed runs) for each row of ``docs``.
+
+    A null text counts as empty. Matches never cross documents, and strings are judged on the texts as given. Rows with
+    equal doc_id count as one document; rows without a doc_id neither lose bytes nor make others lose any.
+    """
+    ensure_importable(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    with shuffles_freed(docs.sparkSession):
+        hits, copies = repeated_places(docs)
+
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
