@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,14 +187,25 @@ def _bytes(text: pa.Scalar) -> bytes:
     return (text.as_py() or "").encode()
 
 
+def hit_places(hits: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that the hits (start, later) of all rows mark, and where those of each row begin and end among them."""
+    start, later = hits.flatten().flatten()
+    sizes, marks = later.value_lengths().to_numpy(), later.flatten().to_numpy(zero_copy_only=False).astype(bool)
+    ends = np.append(0, np.cumsum(sizes))
+    places = np.arange(len(marks)) + np.repeat(start.to_numpy() - ends[:-1], sizes)
+    of_row = np.append(0, np.cumsum(pc.fill_null(hits.value_lengths(), 0).to_numpy()))
+    return places[marks], np.append(0, np.cumsum(marks))[ends[of_row]]
+
+
 def repeated_places(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where strings of documents (doc_id, text) begin that a smaller document has: doc_id, hits (start, and for each place
-    from there whether it is one). Beside it, the doc_id of those whose whole text a smaller one has."""
+    """Where strings of documents (doc_id, part, text) begin that a smaller document has: doc_id, part, hits (start, and for
+    each place from there whether it is one). Beside it, doc_id and part of the texts that a smaller document has whole.
+    ``part`` tells texts with one doc_id apart."""
     digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest")
-    digests = stored(docs.where("doc_id is not null and text is not null").select("doc_id", digest), "text-digests")
+    digests = stored(docs.where("doc_id is not null and text is not null").select("doc_id", "part", digest), "text-digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = stored(digests.join(firsts, "digest").where("doc_id > first").select("doc_id").distinct(), "whole-copies")
-    texts = docs.where("doc_id is not null and text is not null").join(copies, "doc_id", "left_anti")
+    copies = stored(digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "part").distinct(), "whole-copies")
+    texts = docs.where("doc_id is not null and text is not null").join(copies, ["doc_id", "part"], "left_anti")
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +220,7 @@ def repeated_places(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, wanted in zip(batch.column("doc_id"), batch.column("text"), batch.column("anchors")):
+            for doc_id, part, text, wanted in zip(*(batch.column(c) for c in ("doc_id", "part", "text", "anchors"))):
                 data = _bytes(text)
                 found = anchors(np.frombuffer(data, np.uint8))
                 if not len(found):  # a short text beside a longer one with the same doc_id
@@ -216,16 +228,16 @@ def repeated_places(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                 a, b = _runs(found)
                 keep = np.isin(found[a], wanted.values.to_numpy())
                 a, b = a[keep], b[keep]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(a), doc_id.as_py())), pa.array(a), pa.array(found[a]),
+                yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(a), own.as_py())) for own in (doc_id, part)), pa.array(a), pa.array(found[a]),
                                                   pa.array([data[x:y + LENGTH - 1] for x, y in zip(a, b)], pa.binary())],
-                                                 names=["doc_id", "start", "anchor", "stretch"])
+                                                 names=["doc_id", "part", "start", "anchor", "stretch"])
 
     # Anchors meet in one shuffle. The rows that a slice has too many of are spread by document, so a hot anchor fills no task.
     target = F.when(F.col("known") == MORE, F.xxhash64("doc_id", "anchor")).otherwise(F.col("anchor"))
     met = texts.mapInArrow(list_anchors, "anchor long, doc_id long, known byte").repartition(target).sortWithinPartitions("anchor")
     wanted = stored(met.mapInArrow(shared_anchors, "anchor long, doc_id long").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "shared-anchors")
-    stretches = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "anchors")
-                       .mapInArrow(cut_stretches, "doc_id long, start long, anchor long, stretch binary"), "stretches")
+    stretches = stored(texts.join(wanted, "doc_id").select("doc_id", "part", "text", "anchors")
+                       .mapInArrow(cut_stretches, "doc_id long, part long, start long, anchor long, stretch binary"), "stretches")
     # From here on a digest stands for a stretch, so that its bytes aren't shuffled again.
     key = F.unhex(F.md5("stretch")).alias("key")
     distinct = stored(stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
@@ -246,8 +258,8 @@ def repeated_places(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     if not large.isEmpty():
         judged = judged.unionByName(first_owners_by_string(distinct.join(large, "anchor", "left_semi")))
     later = F.transform("firsts", lambda first: first < F.col("doc_id"))
-    hits = (stretches.select("doc_id", "start", key).join(judged, "key").withColumn("later", later).where(F.array_contains("later", True))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("hits")))
+    hits = (stretches.select("doc_id", "part", "start", key).join(judged, "key").withColumn("later", later).where(F.array_contains("later", True))
+            .groupBy("doc_id", "part").agg(F.collect_list(F.struct("start", "later")).alias("hits")))
 
     return stored(hits, "repeated-places"), copies
 
@@ -259,30 +271,29 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     equal doc_id count as one document; rows without a doc_id neither lose bytes nor make others lose any.
     """
     ensure_importable(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("part"), "text")
     with shuffles_freed(docs.sparkSession):
         hits, copies = repeated_places(docs)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, hits, copy in zip(*(batch.column(c) for c in ("doc_id", "text", "hits", "copy"))):
+            rows, (places, bounds) = [], hit_places(batch.column("hits"))
+            for doc_id, text, copy, a, b in zip(*(batch.column(c) for c in ("doc_id", "text", "copy")), bounds[:-1], bounds[1:]):
                 data = _bytes(text)
-                change = np.zeros(len(data) + 1, np.int64)
-                if copy.as_py() and len(data) >= LENGTH:
-                    change[0], change[-1] = 1, -1
-                for hit in hits.as_py() or ():
-                    at = hit["start"] + np.flatnonzero(hit["later"])
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + LENGTH, -1)
-                gone = np.cumsum(change)[:-1] > 0
+                begun = np.zeros(len(data), np.int64)
+                begun[places[a:b]] = 1
+                if copy.as_py():
+                    begun[:max(0, len(data) - LENGTH + 1)] = 1
+                begun = np.cumsum(begun)
+                begun[LENGTH:] -= begun[:-LENGTH]
+                gone = begun > 0
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
                 rows.append((doc_id.as_py(), kept, len(data), len(data) - len(kept), int(np.sum(np.diff(gone.astype(np.int8), prepend=0) == 1))))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), *[pa.int64()] * 3))],
                                              names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    marked = docs.join(hits, "doc_id", "left").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
+    marked = docs.join(hits, ["doc_id", "part"], "left").join(copies.withColumn("copy", F.lit(True)), ["doc_id", "part"], "left")
     return marked.select("doc_id", "text", "hits", "copy").mapInArrow(cut_out, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
