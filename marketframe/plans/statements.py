@@ -256,18 +256,19 @@ def _filed_paths() -> Column:
 def items_with_paths(stmts: DataFrame) -> DataFrame:
     """``stmts`` with ``items``, its item rows in order, each with its heading path.
 
-    The fold runs once per statement table and each item looks its path up by row number in the same row."""
-    paths = F.map_from_entries(F.transform(_filed_paths(), lambda f: F.struct(f["row_no"], f["path"])))
-    item = lambda r: F.struct(r["row_no"].alias("row_no"), r["code"].alias("code"), F.element_at("__paths", r["row_no"]).alias("path"),
-                              r["subject_en"].alias("subject_en"), r["subject_zh"].alias("subject_zh"),
-                              r["amount_raw"].alias("amount_raw"), accounting_amount(r["amount_raw"]).alias("amount"))
-    return stmts.withColumn("__paths", paths).withColumn("items", F.transform(F.filter("body", lambda r: ~r["heading"]), item)).drop("__paths")
+    The fold files items in row order, so paths and items are paired by place. In a lookup by row number, Spark would run the
+    whole fold again for every item."""
+    item = lambda r, filed: F.struct(r["row_no"].alias("row_no"), r["code"].alias("code"), filed["path"].alias("path"),
+                                     r["subject_en"].alias("subject_en"), r["subject_zh"].alias("subject_zh"),
+                                     r["amount_raw"].alias("amount_raw"), accounting_amount(r["amount_raw"]).alias("amount"))
+    return stmts.withColumn("items", F.zip_with(F.filter("body", lambda r: ~r["heading"]), _filed_paths(), item))
 
 
 def statement_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Every statement item with its heading path (outermost heading first)."""
     stmts = items_with_paths(statement_rows(classify_tables(parse_filings(spark, folder))))
-    return with_keys(stmts.select("member_name", "statement", F.inline("items"))).select(
+    # A plain inline would have Spark work out all items once more beforehand, to leave out tables without any.
+    return with_keys(stmts.select("member_name", "statement", F.inline_outer("items")).filter("row_no is not null")).select(
         "stock_id", "year", "quarter", "statement", "row_no", "code", "subject_en", "subject_zh", "path", "amount")
 
 

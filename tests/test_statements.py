@@ -112,3 +112,9 @@ def test_items_paths_and_ledger(spark, folder):
     filings = statements.filing_assemble(spark, folder).collect()
     assert sorted((f.stock_id, f.quarter, len(f.statements)) for f in filings) == [
         ("2330", "Q1", 3), ("2330", "Q3", 2)]
+
+
+def test_heading_paths_are_worked_out_once_per_table(spark, folder, capsys):
+    write(folder, "filing_archives", [{"archive_id": 1, "path": "a.zip", "landed_at": dt.datetime(2023, 5, 1), "content": zip_bytes({})}], ARCHIVE_SCHEMA)
+    statements.statement_hierarchy(spark, folder).explain()
+    assert capsys.readouterr().out.count("aggregate(") == 1
