@@ -30,6 +30,11 @@ def _files(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [info for info in archive.infolist() if not info.is_dir()]
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of ``batch`` one by one, so that no more than one archive is copied at a time."""
+    return (batch.slice(n, 1).to_pylist()[0] for n in range(batch.num_rows))
+
+
 def _listed(content: bytes | None) -> list[dict]:
     """The files of an archive, each read through once, since a damaged one shows only then."""
     found = []
@@ -50,7 +55,7 @@ def _directory(archives: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 own = {"archive_id": row["archive_id"], "archive_path": row["path"], "landed_at": row["landed_at"]}
                 try:
                     found = [own | member for member in _listed(row["content"])]
@@ -81,7 +86,7 @@ def read_members(archives: DataFrame, picked: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 with zipfile.ZipFile(io.BytesIO(row["content"])) as archive:
                     files = _files(archive)
                     for member in row["wanted"]:
