@@ -1,6 +1,7 @@
 """Exchange feeds: day-trade tables, quotes and shareholding bands."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from marketframe.plans import exchange
@@ -35,6 +36,16 @@ def test_day_trade_golden_rows(spark, folder):
     assert [r.page_id for r in exchange.day_trade_problems(spark, folder).collect()] == [2]
 
 
+def test_rows_of_a_day_trade_table_do_not_carry_the_table(spark, folder, capsys):
+    write(folder, "landed_pages", [page(1, "day_trade", day_trade_page())], PAGE_SCHEMA)
+    exchange.day_trade_rows(exchange.day_trade_tables(spark, folder)).explain("formatted")
+    # The plan names what is exploded, then the columns that every exploded row repeats.
+    repeated = [re.findall(r"(\w+)#", line.split("), [", 1)[1].split("]")[0])
+                for line in capsys.readouterr().out.splitlines() if line.startswith("Arguments: posexplode(")]
+    assert len(repeated) == 2
+    assert "header" in repeated[1] and not {"rows", "tables"} & {name for names in repeated for name in names}
+
+
 def test_day_trade_ledger(spark, folder):
     url = "https://www.exchange.example/exchangeReport/TWTB4U?response=html&date=20230103"
     broken = "<html><body><table></table><table><tr><td>no header</td></tr></table></body></html>"
