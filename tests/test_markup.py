@@ -1,7 +1,9 @@
 """The small HTML tree on untidy, hand-written markup."""
 
-from marketframe.sources.markup import cells_of_row, parse_html, rows_of_table
-from marketframe.sources.pages import decode_body, options_layout
+import tracemalloc
+
+from marketframe.sources.markup import cells_of_row, parse_html, rows_of_table, table_texts
+from marketframe.sources.pages import decode_body, options_layout, tables_layout
 
 
 def test_unclosed_cells_and_rows():
@@ -39,3 +41,20 @@ def test_options_of_a_select():
     html = "<select id=ic_option><option value=01>電子<option value=02> 科技 </select><option value=9>x</option>"
     got = options_layout("ic_option")(html)
     assert got["options"] == [{"value": "01", "text": "電子"}, {"value": "02", "text": " 科技 "}]
+
+
+def test_tables_as_texts():
+    html = "<table><tr><th>a<b>b</b><td>c<script>x</script><tr><td>d<table><tr><td/><td>e</table>f</table>"
+    assert table_texts(html) == [[[("th", "ab"), ("td", "c")], [("td", "def")]], [[("td", ""), ("td", "e")]]]
+
+
+def test_a_long_table_takes_little_memory():
+    html = "<table>" + "<tr><td>1101</td><td>99,000</td><td>55,186,240</td><td>54,855,852</td></tr>" * 5_000 + "</table>"
+    tracemalloc.start()
+    try:
+        tables = tables_layout(html)["tables"]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(row) for row in tables[0]] == [4] * 5_000
+    assert peak < 12 * len(html)
