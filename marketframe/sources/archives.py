@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketframe.session import ensure_importable
+from marketframe.session import ensure_importable, ensure_small_batches
 
 LISTED = "archive_id long, archive_path string, landed_at timestamp_ntz, pos int, member_path string, member_name string, size long, error string"
 # What a cut-off, damaged or encrypted archive raises while it is read, whatever its compression.
@@ -50,6 +50,7 @@ def _listed(content: bytes | None) -> list[dict]:
 
 def _directory(archives: DataFrame) -> DataFrame:
     ensure_importable(archives.sparkSession)
+    ensure_small_batches(archives.sparkSession)
     schema = archives.sparkSession.createDataFrame([], LISTED).schema
     arrow = to_arrow_schema(schema, timestamp_utc=False)
 
@@ -80,6 +81,7 @@ def unreadable_archives(archives: DataFrame) -> DataFrame:
 def read_members(archives: DataFrame, picked: DataFrame) -> DataFrame:
     """``content`` of the members ``picked`` (archive_id, pos, member_name), beside those columns, archive_path and size."""
     ensure_importable(archives.sparkSession)
+    ensure_small_batches(archives.sparkSession)
     wanted = picked.groupBy("archive_id").agg(F.collect_list(F.struct("pos", "member_name")).alias("wanted"))
     schema = archives.sparkSession.createDataFrame([], "archive_id long, archive_path string, pos int, member_name string, size long, content binary").schema
     arrow = to_arrow_schema(schema)
