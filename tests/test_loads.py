@@ -76,6 +76,23 @@ def test_full_load_counts_and_rerun(spark, data_root, tmp_path, monkeypatch):
     assert {r.table_name: r.rows for r in incremental.full_load(spark, folder, root).collect()} == first
 
 
+def test_a_load_compares_its_keys_in_one_pass_over_the_stored_rows(spark, tmp_path):
+    tables, day = incremental.LoadedTables(spark, str(tmp_path)), dt.date(2023, 1, 3)
+    loads_ = {"000000-a": [("tin", day, 1, 5), (None, None, 2, 5), ("zinc", day, 3, 5), ("gold", day, 4, 5), ("lead", day, None, 5)],
+              "000001-b": [("tin", day, 9, 4), (None, None, 8, 6), ("zinc", day, 3, 6), ("iron", day, None, 6), ("iron", day, 7, 5), ("lead", day, None, 6)]}
+    for load, rows in loads_.items():
+        rows = [(name, date, price, "x", (seq,)) for name, date, price, seq in rows]
+        tables.write("index_series_load", load, spark.createDataFrame(rows, "series string, date date, price int, input string, order struct<seq:int>"))
+    got = tables.versions("index_series_load", ["000000-a"], "000001-b")
+    price = lambda row: row and row.price
+    assert {r.series: (r.old is None, price(r.old), price(r.new)) for r in got.collect()} == {
+        "tin": (False, 1, 1), None: (False, 2, 8), "zinc": (False, 3, 3), "iron": (True, None, None), "lead": (False, None, None)}
+    assert incremental.count_versions(got) == (1, 1, 0)
+    assert incremental.count_versions(tables.versions("index_series_load", [], "000000-a")) == (5, 0, 0)
+    # One scan of the stored rows, and one of the keys of the load.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 2
+
+
 def test_late_legacy_prices_are_stored_below_scraped_ones(spark, monkeypatch):
     day, columns = dt.date(2023, 1, 3), "material_name string, date date, price double"
     stored = spark.createDataFrame([("tin", day, 1.0, "scraped"), ("zinc", day, 2.0, "legacy")], columns + ", source string")
