@@ -2,13 +2,15 @@
 
 import datetime as dt
 import math
+import re
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
-from landing import ARCHIVE_SCHEMA, write, zip_bytes
+from landing import ARCHIVE_SCHEMA, FEED_SCHEMA, PAGE_SCHEMA, PROFILE_SCHEMA, write, zip_bytes
 from marketframe.plans import brokers, calendars, exchange, fetchlog, filings, industries, news, research, revenue, statements, worklist
 from marketframe.sources.tables import read_table
 
@@ -102,6 +104,28 @@ def test_company_master(spark, sf):
     assert {r.stock_id: tuple(r)[1:] for r in research.company_master(spark, sf).collect()} == want
 
 
+def test_company_master_parses_pages_once(spark, data_root):
+    master = research.company_master(spark, f"{data_root}/sf0.001")
+    assert master.collect()
+    plan = master._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"MapInArrow run\(page_id#\w+, seq#\w+, path", plan)) == 1  # broker pages
+
+
+def test_company_master_without_names_or_ids(spark, folder):
+    at = dt.datetime(2023, 1, 3)
+    quotes = [("2330", " A "), ("2330", " A "), ("2317", None), ("1101", "  "), ("1102", "A"), (None, "B")]
+    write(folder, "quote_feed", [{"feed": "listed", "file_name": "f", "feed_date": "20230103", "landed_at": at, "line_no": n, "stock_code": code, "stock_name": name}
+                                 for n, (code, name) in enumerate(quotes)], FEED_SCHEMA)
+    bands = pa.schema([(c, pa.string()) for c in ("data_date", "stock_code", "level", "people", "shares", "percent")] + [("landed_at", pa.timestamp("us"))])
+    write(folder, "holding_bands", [{"data_date": "20230103", "stock_code": code, "level": "1", "landed_at": at} for code in ("9999", None)], bands)
+    write(folder, "landed_pages", [], PAGE_SCHEMA)
+    write(folder, "filing_archives", [], ARCHIVE_SCHEMA)
+    write(folder, "profile_store", [{"name": "A", "tags": [], "advisors": [], "advised_times": []}], PROFILE_SCHEMA)
+    got = {r.stock_id: (r.market, r.names, r.shared_names, r.has_profile) for r in research.company_master(spark, folder).collect()}
+    assert got == {"2330": ("listed", ["A"], ["A"], True), "1102": ("listed", ["A"], ["A"], True), "2317": ("listed", [], [], False),
+                   "1101": ("listed", [], [], False), "9999": (None, [], [], False)}
+
+
 def test_fetch_worklist(spark, sf):
     def target(url):
         return url[url.index(worklist.MIRRORED):] if worklist.MIRRORED in url else url
