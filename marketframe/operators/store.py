broker_pages_stream: write trades of new dates once

Symptom: Every batch wrote its merged trades to a staging folder, read them back to write the table, and read them again to list their dates.
Evidence: On 0.04 GB and three executors a run read 3,248,165 rows to store 946,439 trades.
Fix: When none of the touched partitions hold rows, a merge writes straight to the table. Batches that change stored partitions still go through the staging folder.
Effect: at 1 GB of input CPU 2076 -> 2242 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 7.64 GB, longest task 128 -> 157 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 13089 -> 9050 s, shuffle 7.18 -> 7.18 GB, spill 0.81 -> 0.65 GB, read 45.66 -> 43.82 GB, longest task 416 -> 280 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 2749 -> 2858 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.61 GB, longest task 195 -> 220 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -77,8 +77,9 @@ class PartitionedTable:
     A merge reads only the partitions its changes touch, computes their new
     rows, writes them to a staging folder and then overwrites just those
     partitions (dynamic partition overwrite); every other partition is left
-    as it is. The work of a merge therefore grows with the changed partitions,
-    not with the table. Overwriting several partitions is not atomic as a
+    as it is. Where those partitions hold no rows yet, as with the pages of a
+    new day, the new rows are written straight to them. The work of a merge
+    therefore grows with the changed partitions, not with the table. Overwriting several partitions is not atomic as a
     whole, so merges must be deterministic: a stream replays a failed batch and
     the replay writes the same rows again.
     """
@@ -123,9 +124,9 @@ class PartitionedTable:
         ``resolve`` returns their new rows without moving rows between
         partitions. ``parts``, when the caller knows them, are the partitions
         to rewrite: they must hold every change, and may hold more (a group that
-        lost all its rows). ``staging`` is a folder unique to this merge; it is
-        removed once the partitions are replaced. Returns the partitions
-        rewritten.
+        lost all its rows). ``staging`` is a folder unique to this merge; if it
+        is needed, it is removed once the partitions are replaced. Returns the
+        partitions rewritten.
         """
         # The changes are read twice (partition list, then the merge); keeping
         # them cached spares a second parse. A lost block is recomputed from
@@ -145,10 +146,15 @@ class PartitionedTable:
             # All stored columns are passed on, so a resolve that upserts keeps
             # the columns the changes do not supply.
             old = self.read(touched)
-            resolve(old, changes).write.mode("errorifexists").parquet(staging)
-            merged = self.spark.read.parquet(staging)
+            if fresh := old.isEmpty():
+                merged = resolve(old.limit(0), changes)
+            else:
+                resolve(old, changes).write.mode("errorifexists").parquet(staging)
+                merged = self.spark.read.parquet(staging)
             (merged.hint("rebalance", self.part_col).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(self.part_col).parquet(self.path))
+            if fresh:
+                return touched
             # The overwrite leaves partitions alone that receive no rows.
             filled = {str(r[0]) for r in merged.select(self.part_col).distinct().collect()}
             for part in touched:
